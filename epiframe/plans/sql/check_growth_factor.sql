@@ -9,7 +9,7 @@ WITH std AS (
   SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY seq DESC) AS rn FROM std
 ), clean AS (
   SELECT location, date, new_cases, people_vaccinated, population FROM ranked
-  WHERE rn = 1 AND location IN (Ecuador, Argentina)
+  WHERE rn = 1 AND location IN ('Ecuador', 'Argentina')
 ), sums AS (
   SELECT location, date,
          CASE WHEN count(new_cases) OVER w7 = 7 THEN sum(new_cases) OVER w7 END AS casos_semana
@@ -29,6 +29,6 @@ SELECT semana_fin, pais, casos_semana, factor_crec_7d FROM (
          END AS factor_crec_7d
   FROM lagged
 ) WHERE casos_semana IS NOT NULL AND factor_crec_7d IS NOT NULL
-), c AS (SELECT CAST(count_if(factor_crec_7d IS NULL OR factor_crec_7d < 0) AS BIGINT) AS v FROM gro)
+), c AS (SELECT CAST(count(*) FILTER (WHERE factor_crec_7d IS NULL OR factor_crec_7d < 0) AS BIGINT) AS v FROM gro)
 SELECT 'growth_factor' AS check_name, 'factor_crec_7d' AS column_name, v = 0 AS passed, 'WARN' AS severity, v AS violations,
        printf('invalid growth factor values: %d rows', v) AS message FROM c

@@ -9,12 +9,12 @@ WITH std AS (
   SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY seq DESC) AS rn FROM std
 ), clean AS (
   SELECT location, date, new_cases, people_vaccinated, population FROM ranked
-  WHERE rn = 1 AND location IN (Ecuador, Argentina)
+  WHERE rn = 1 AND location IN ('Ecuador', 'Argentina')
 ), inc AS (
 SELECT date AS fecha, location AS pais,
        avg(CASE WHEN population <> 0 THEN new_cases / population * 100000 END)
          OVER (PARTITION BY location ORDER BY date ASC NULLS LAST ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS incidencia_7d
 FROM clean
-), c AS (SELECT CAST(count_if(incidencia_7d < 0 OR incidencia_7d > 2000) AS BIGINT) AS v FROM inc)
+), c AS (SELECT CAST(count(*) FILTER (WHERE incidencia_7d < 0 OR incidencia_7d > 2000) AS BIGINT) AS v FROM inc)
 SELECT 'incidence_range' AS check_name, 'incidencia_7d' AS column_name, v = 0 AS passed, 'WARN' AS severity, v AS violations,
        printf('values outside [0, 2000]: %d rows', v) AS message FROM c

@@ -7,13 +7,13 @@ WITH std AS (
   FROM daily_reports
 ), counts AS (
   SELECT 
-         CAST(count_if(date > current_date) AS BIGINT) AS v_future,
-         CAST(count_if(location IS NULL) AS BIGINT) AS v_loc,
-         CAST(count_if(date IS NULL) AS BIGINT) AS v_date,
-         CAST(count_if(population IS NULL) AS BIGINT) AS v_pop,
+         CAST(count(*) FILTER (WHERE date > current_date) AS BIGINT) AS v_future,
+         CAST(count(*) FILTER (WHERE location IS NULL) AS BIGINT) AS v_loc,
+         CAST(count(*) FILTER (WHERE date IS NULL) AS BIGINT) AS v_date,
+         CAST(count(*) FILTER (WHERE population IS NULL) AS BIGINT) AS v_pop,
          CAST(count(*) - count(DISTINCT struct_pack(l := location, d := date)) AS BIGINT) AS v_dup,
-         CAST(count_if(population <= 0) AS BIGINT) AS v_pos,
-         CAST(count_if(new_cases < 0) AS BIGINT) AS v_neg
+         CAST(count(*) FILTER (WHERE population <= 0) AS BIGINT) AS v_pos,
+         CAST(count(*) FILTER (WHERE new_cases < 0) AS BIGINT) AS v_neg
   FROM std 
 )
 SELECT  r.* FROM counts, LATERAL (VALUES

@@ -8,9 +8,9 @@ WITH std AS (
 )
 SELECT location,
        CAST(count(*) AS BIGINT) AS rows,
-       CAST(count_if(date IS NULL) AS BIGINT) AS missing_date,
-       CAST(count_if(population IS NULL) AS BIGINT) AS missing_population,
+       CAST(count(*) FILTER (WHERE date IS NULL) AS BIGINT) AS missing_date,
+       CAST(count(*) FILTER (WHERE population IS NULL) AS BIGINT) AS missing_population,
        CAST(count(*) - count(DISTINCT struct_pack(d := date)) AS BIGINT) AS duplicate_surplus,
-       CAST(count_if(population <= 0) AS BIGINT) AS nonpositive_population,
-       CAST(count_if(new_cases < 0) AS BIGINT) AS negative_cases
+       CAST(count(*) FILTER (WHERE population <= 0) AS BIGINT) AS nonpositive_population,
+       CAST(count(*) FILTER (WHERE new_cases < 0) AS BIGINT) AS negative_cases
 FROM std WHERE location IS NOT NULL GROUP BY location
