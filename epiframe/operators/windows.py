@@ -41,8 +41,9 @@ def lag_rows(key: str, order: str, c: Column, n: int = 7) -> Column:
     return F.lag(c, n).over(entity_window(key, order))
 
 
-def dedup_keep_last(df: DataFrame, keys: Sequence[str], seq: str = "seq") -> DataFrame:
-    """One whole row per key: the one with the highest ``seq``.
+def dedup_keep_last(df: DataFrame, keys: Sequence[str], seq: str | Sequence[str] = "seq") -> DataFrame:
+    """One whole row per key: the one with the highest ``seq`` (a list of
+    columns compares in order, later ones breaking ties).
 
     NULL keys are equal to each other. Spark plans the ``row_number() == 1``
     filter as a window group limit, which keeps one row per key inside each
@@ -52,7 +53,8 @@ def dedup_keep_last(df: DataFrame, keys: Sequence[str], seq: str = "seq") -> Dat
     """
     if not set(keys).issubset(df.columns):
         return df
-    w = Window.partitionBy(*keys).orderBy(F.desc(seq))
+    order = [seq] if isinstance(seq, str) else list(seq)
+    w = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
