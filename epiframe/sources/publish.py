@@ -29,7 +29,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Replace a small text file: write a sibling, then rename it over."""
     fs, target, jvm = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
@@ -41,7 +41,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, target)
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_small_text(spark: SparkSession, path: str) -> str | None:
     fs, target, jvm = _fs(spark, path)
     if not fs.exists(target):
         return None
@@ -54,7 +54,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 def current_version(spark: SparkSession, dataset_dir: str) -> str | None:
     """Path of the committed version of a dataset, or None if none yet."""
-    name = _read_text(spark, os.path.join(dataset_dir, POINTER))
+    name = read_small_text(spark, os.path.join(dataset_dir, POINTER))
     return None if name is None else os.path.join(dataset_dir, name)
 
 
@@ -70,7 +70,7 @@ def publish(df: DataFrame, dataset_dir: str, fmt: str = "parquet", version: str
         write_csv(df, target, mode="errorifexists")
     else:
         raise ValueError(f"unknown format {fmt!r}")
-    _write_text(spark, os.path.join(dataset_dir, POINTER), name)
+    write_small_text(spark, os.path.join(dataset_dir, POINTER), name)
     return target
 
 
