@@ -10,6 +10,20 @@ from pyspark.sql import functions as F
 from epiframe.functions.columns import POS_INF, coerce_date
 
 
+BROADCAST_BYTES = 64 << 20
+
+
+def broadcast_bounded(df: DataFrame, rows: int, row_bytes: int, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its known row count times an upper
+    bound on its row size stays under ``max_bytes``; otherwise leave the
+    join to a shuffle, whose skewed partitions adaptive execution splits.
+
+    ``rows`` must come from a cheap, exact count (for a per-file table,
+    the number of downloads), never from the data being joined.
+    """
+    return F.broadcast(df) if rows * row_bytes <= max_bytes else df
+
+
 def rename_if_present(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename the columns of ``mapping`` that exist; absent names are ignored.
 

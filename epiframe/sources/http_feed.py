@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.plans.ingest import panel_file_rows
+from epiframe.sources.publish import materialize
 
 TIMEOUT_SECONDS = 60
 RESPONSE_SCHEMA = (
@@ -61,5 +62,6 @@ def response_lines(responses: DataFrame) -> DataFrame:
 def fetch_panel_rows(urls: DataFrame, timeout: float = TIMEOUT_SECONDS) -> tuple[DataFrame, DataFrame]:
     """Download the panel URLs and parse them into raw panel rows;
     returns ``(rows, rejected files)`` as :func:`panel_file_rows`."""
-    responses = fetch_urls(urls, timeout)
+    # Written once, so the downloads are not repeated by later actions.
+    responses = materialize(fetch_urls(urls, timeout), "responses")
     return panel_file_rows(response_lines(responses), responses.drop("body"), url_part=None)
