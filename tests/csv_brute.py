@@ -54,3 +54,38 @@ def files(data_dir: str, url_part: str | None = None, ok_only: bool = False) ->
             line = line[:-1]
         texts.setdefault(fid, []).append(line)
     return {fid: list(csv.reader(io.StringIO("\n".join(ls)), strict=False)) for fid, ls in texts.items()}
+
+
+INT = re.compile(r"[+-]?[0-9]+")
+FLOAT = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?(inf|infinity)", re.I)
+BOOLS = {"True", "False", "TRUE", "FALSE", "true", "false"}
+TYPE_MISSING = MISSING | {"#N/A", "<NA>"}
+
+
+def unique_header(names):
+    seen: dict[str, int] = {}
+    out = []
+    for n in names:
+        k = seen.get(n, 0)
+        out.append(n if k == 0 else f"{n}.{k}")
+        seen[n] = k + 1
+    return out
+
+
+def column_types(recs):
+    """[(position, name, dtype)] of one file, header first in ``recs``."""
+    head, body = recs[0], recs[1:]
+    out = []
+    for i, name in enumerate(unique_header(head)):
+        vals = [r[i] if i < len(r) else None for r in body]
+        present = [v for v in vals if v is not None and v not in TYPE_MISSING]
+        if len(present) == len(vals) and all(INT.fullmatch(v) for v in vals):
+            t = "int64"
+        elif all(FLOAT.fullmatch(v) for v in present):
+            t = "float64"
+        elif len(present) == len(vals) and all(v in BOOLS for v in vals):
+            t = "bool"
+        else:
+            t = "object"
+        out.append((i + 1, name, t))
+    return out
