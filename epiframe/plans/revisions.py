@@ -6,13 +6,13 @@ upsert keeps the maximum ``seq`` per key, which is associative,
 commutative and idempotent, so any grouping and order of downloads, and
 any replay, gives the same table as one deduplication of everything).
 
-Each upsert is one Spark job: the current version and the incoming rows
-are unioned and reduced per key with ``max_by``. The reduction is a hash
-aggregate with a map-side partial step, so a key repeated across many
-rows (a republished entity) is cut to one row per task before the
-shuffle. The result is published as a new version of the table, so a
-stop during an upsert leaves the previous version in place and the
-rerun applies the download again.
+The table is a bucketed table (:mod:`epiframe.sources.bucketed`) hashed
+on (entity, day). An upsert reads only the buckets its rows fall into,
+unions them with the incoming rows, reduces per key with ``max_by``
+(a map-side partial step cuts a key repeated across many rows to one row
+per task before the shuffle) and rewrites those buckets as a new version,
+switched in by one manifest write. A stop during an upsert leaves the
+previous state in place and the rerun applies the download again.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.operators.transform import coerce_date_column
-from epiframe.sources.publish import current_version, publish, read_published, read_small_text, write_small_text
+from epiframe.sources.bucketed import DEFAULT_BUCKETS, read_table_buckets, table_schema, update_buckets
+from epiframe.sources.publish import read_small_text, write_small_text
 from epiframe.sources.tables import fresh_dir, read_table
 
 KEYS = ("country", "date")
@@ -48,18 +49,22 @@ def keep_latest(df: DataFrame, keys: Iterable[str] = KEYS, seq: str = "seq") ->
 
 
 def upsert_latest(table_dir: str, incoming: DataFrame, keys: Iterable[str] = KEYS, seq: str = "seq",
-                  version: str | None = None) -> DataFrame:
+                  batch_id: int | None = None, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Upsert ``incoming`` (dates already coerced) into the table at
-    ``table_dir`` and return the new committed version (named
-    ``version`` when given)."""
-    spark = incoming.sparkSession
-    if current_version(spark, table_dir) is None:
-        merged = keep_latest(incoming, keys, seq)
-    else:
-        stored = read_published(spark, table_dir).select(*incoming.columns)
-        merged = keep_latest(stored.unionByName(incoming), keys, seq)
-    publish(merged, table_dir, version=version)
-    return read_published(spark, table_dir)
+    ``table_dir`` (recording ``batch_id`` when given) and return the
+    table's current rows."""
+    keys = list(keys)
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return keep_latest(stored.select(*new.columns).unionByName(new), keys, seq)
+
+    update_buckets(incoming, table_dir, keys, combine, n_buckets=n_buckets, batch_id=batch_id)
+    return read_latest(incoming.sparkSession, table_dir)
+
+
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current rows of a latest-report table."""
+    return read_table_buckets(spark, table_dir)
 
 
 def applied_downloads(spark: SparkSession, table_dir: str) -> set[int]:
@@ -86,9 +91,9 @@ def merge_downloads(raw: DataFrame, table_dir: str, per_upsert: int = 1) -> Data
         upsert_latest(table_dir, reports.where(F.col("fetch_id").isin(batch)))
         done.update(batch)
         write_small_text(spark, os.path.join(table_dir, APPLIED), ",".join(str(i) for i in sorted(done)))
-    if current_version(spark, table_dir) is None:
-        publish(keep_latest(reports), table_dir)
-    return read_published(spark, table_dir)
+    if table_schema(spark, table_dir) is None:
+        upsert_latest(table_dir, reports)
+    return read_latest(spark, table_dir)
 
 
 def run_merge_feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from compare import rows_match
 from epiframe.plans import refresh
 from epiframe.plans.panel import clean_panel, growth_factor_7d, incidence_7d
-from epiframe.plans.revisions import coerce_reports, keep_latest, merge_downloads, upsert_latest
+from epiframe.plans.revisions import coerce_reports, keep_latest, merge_downloads, read_latest, upsert_latest
 from epiframe.sources.publish import publish, read_published
 from epiframe.sources.tables import read_table
 
@@ -105,7 +105,7 @@ def test_merge_in_any_order_and_replayed_equals_one_dedup(spark, raw, tmp_path):
     ids = sorted((r[0] for r in reports.select("fetch_id").distinct().collect()), reverse=True)
     for fid in [*ids, ids[0], ids[-1]]:
         upsert_latest(table, reports.where(F.col("fetch_id") == fid))
-    ok, msg = rows_match(read_published(spark, table).collect(), want)
+    ok, msg = rows_match(read_latest(spark, table).collect(), want)
     assert ok, msg
 
 
