@@ -1,7 +1,8 @@
 """Per-entity window operators and deduplication.
 
-Windows always count rows, never calendar days: a gap in the dates
-stretches a window instead of shortening it. Rows are ordered by date
+Most windows count rows: a gap in the dates stretches such a window
+instead of shortening it. ``rolling_mean_days`` counts calendar days
+instead, so a reporting gap shortens the window. Rows are ordered by date
 ascending with the NULL-date row last, so that row closes each series.
 """
 
@@ -28,6 +29,17 @@ def rolling_mean(key: str, order: str, c: Column, n: int = 7, min_periods: int =
     return F.when(F.count(v).over(wn) >= min_periods, F.avg(v).over(wn))
 
 
+def rolling_mean_days(key: str, date_col: str, c: Column, days: int = 7, min_periods: int = 1) -> Column:
+    """Mean of the finite values dated within the ``days`` calendar days
+    ending on the row's date (that day included) in the same entity; NULL
+    unless at least ``min_periods`` of them have a value. The NULL-date row
+    only sees itself."""
+    day = F.unix_date(F.col(date_col))
+    wn = Window.partitionBy(key).orderBy(F.asc_nulls_last(day)).rangeBetween(-(days - 1), 0)
+    v = inf_to_null(c)
+    return F.when(F.count(v).over(wn) >= min_periods, F.avg(v).over(wn))
+
+
 def rolling_sum(key: str, order: str, c: Column, n: int = 7, min_periods: int | None = None) -> Column:
     """Sum over the row and the ``n - 1`` rows before it; NULL unless at
     least ``min_periods`` (default ``n``) of those rows hold a value."""

@@ -22,7 +22,14 @@ from epiframe.operators.transform import (
     sort_by_date,
     with_position,
 )
-from epiframe.operators.windows import dedup_keep_last, entity_window, lag_rows, rolling_mean, rolling_sum
+from epiframe.operators.windows import (
+    dedup_keep_last,
+    entity_window,
+    lag_rows,
+    rolling_mean,
+    rolling_mean_days,
+    rolling_sum,
+)
 from epiframe.sources.tables import read_table
 
 PANEL_COLUMNS = ("location", "date", "new_cases", "people_vaccinated", "population")
@@ -87,6 +94,22 @@ def incidence_7d(clean: DataFrame, n: int = WINDOW_ROWS, scale: float = RATE_SCA
     )
 
 
+def incidence_7d_calendar(clean: DataFrame, days: int = WINDOW_ROWS, scale: float = RATE_SCALE) -> DataFrame:
+    """Mean of the daily rates dated within the last ``days`` calendar days
+    (the row's own day included) of each entity; one output row per clean
+    row. Unlike ``incidence_7d``, a reporting gap does not stretch the
+    window back past the week."""
+    for c in ("location", "date", "new_cases", "population"):
+        if c not in clean.columns:
+            raise ValueError(f"incidence needs column {c!r}")
+    rate = rate_per("new_cases", "population", scale)
+    return clean.select(
+        F.col("date").alias("fecha"),
+        F.col("location").alias("pais"),
+        rolling_mean_days("location", "date", rate, days, 1).alias("incidencia_7d"),
+    )
+
+
 def weekly_case_sums(clean: DataFrame, n: int = WINDOW_ROWS) -> DataFrame:
     """``n``-row case sums (NULL unless all ``n`` rows hold a value) and the
     sum ``n`` rows earlier, for every clean row."""
@@ -147,6 +170,10 @@ def run_incidence_7d_all_entities(spark: SparkSession, data_dir: str) -> DataFra
     return incidence_7d(clean_panel(load_reports(spark, data_dir), entities=None))
 
 
+def run_incidence_7d_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incidence_7d_calendar(clean_panel(load_reports(spark, data_dir), entities=None))
+
+
 def run_growth_factor_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth_factor_7d(clean_panel(load_reports(spark, data_dir)))
 
