@@ -2,8 +2,8 @@
 
 Each document's histogram of character classes and of common words is
 compared with those of every reference language by the Jensen-Shannon
-distance. The references are the histograms summed over all documents of a
-language. Texts too short for a histogram to mean anything are judged by
+distance. The references are the histograms summed over all plain documents
+of a language. Texts too short for a histogram to mean anything are judged by
 the base rules alone, which count words and repeated five-word runs.
 """
 
@@ -53,9 +53,9 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_class_distance: float = 0.25
-    max_word_distance: float = 0.62
-    min_chars: int = 200
+    max_class_distance: float = 0.2
+    max_word_distance: float = 0.4
+    min_chars: int = 400
     min_text_words: int = 50
 
 
@@ -160,7 +160,8 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     """Histograms ``(lang, classes, words)`` of each known language, over all rows.
 
     A language is known if it has common words; rows of other languages or
-    of none are left out.
+    of none are left out, and so are texts mostly in capitals or with a mark
+    other than punctuation in every hundred characters.
     """
     common = _common()
     names = sorted(COMMON_WORDS)
@@ -171,7 +172,9 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
             code = np.array([names.index(x) for x in batch.column(0).to_pylist()], np.int64)
             for texts in slices(batch.column(1)):
                 own = code[texts.first : texts.first + texts.rows]
-                np.add.at(sums, own, np.hstack((_class_counts(texts), _word_counts(texts, common))))
+                classes = _class_counts(texts)
+                plain = (2 * classes[:, UPPER] < classes[:, LOWER]) & (100 * classes[:, MARK] < classes.sum(1))
+                np.add.at(sums, own[plain], np.hstack((classes, _word_counts(texts, common)))[plain])
         lang, place = (x.ravel() for x in np.indices(sums.shape))
         yield pa.RecordBatch.from_arrays([pa.array(np.array(names)[lang]), pa.array(place), pa.array(sums.ravel())], ["lang", "place", "n"])
 
@@ -202,7 +205,8 @@ def quality(docs: DataFrame, references: DataFrame | None = None, text_col: str
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     added = [*counts, "base_failed", "class_distance", "word_distance", "kept"]
     plain = docs.drop(*added)
-    place = plain.columns.index(text_col)
+    names = [*plain.columns, *added]
+    place = names.index(text_col)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,7 +223,7 @@ def quality(docs: DataFrame, references: DataFrame | None = None, text_col: str
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(texts.first, texts.rows).columns, *(pa.array(base[c]) for c in counts), pa.array(failed),
                      pa.array(strange, mask=short), pa.array(foreign, mask=few), pa.array(kept)],
-                    [*plain.columns, *added],
+                    names,
                 )
 
     kinds = [LongType()] * 5 + [BooleanType(), DoubleType(), DoubleType(), BooleanType()]
