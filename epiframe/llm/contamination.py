@@ -189,7 +189,7 @@ def find_leaks(
     kind = StructType(
         [StructField("item", items.schema[item_col].dataType), *(StructField(c, DoubleType()) for c in ("score", "question_overlap", "answer_overlap"))]
     )
-    known = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text IS NOT NULL").distinct()
+    known = items.select(F.col(item_col).alias("item"), F.lower(item_text_col).alias("text")).where("text IS NOT NULL").distinct()
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = ceil(size / rules.index_bytes)
     found = docs.withColumn("leaks", F.array().cast(ArrayType(kind)))
@@ -202,19 +202,19 @@ def find_leaks(
 
 def _search_block(docs: DataFrame, index: ItemIndex, text_col: str, kind: StructType) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
-    place, names = docs.columns.index(text_col), [*docs.columns, "_more"]
+    names = [*docs.columns, "_more"]
     arrow = to_arrow_type(kind)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
             more: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-            for texts in slices(batch.column(place)):
+            for texts in slices(batch.column(len(names) - 1)):
                 for row, items in index.leaks(texts).items():
                     more[texts.first + row] = [dict(zip(kind.names, (index.ids[i], *items[i]), strict=True)) for i in sorted(items)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(more, pa.list_(arrow))], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(more, pa.list_(arrow))], names)
 
-    looked = docs.mapInArrow(look, StructType([*docs.schema, StructField("_more", ArrayType(kind))]))
+    looked = docs.withColumn("_folded", F.lower(text_col)).mapInArrow(look, StructType([*docs.schema, StructField("_more", ArrayType(kind))]))
     return looked.withColumn("leaks", F.concat("leaks", "_more")).drop("_more")
 
 
