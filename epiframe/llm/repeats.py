@@ -24,23 +24,36 @@ from epiframe.llm.words import slices, span_hashes
 from epiframe.sources.tables import read_table
 
 WINDOW = 100
-GRAM = 16
-CHUNK = 1 << 22
-BLOCK_PIECES = 8192  # different pieces that one index holds, about; grams with more are split by window
+GRAM = 32
+CHUNK = 1 << 18
+INDEX_PIECES = 4096  # an index holds less than twice as many; a gram with more is split by window
+PLACE_BITS = 21  # enough for the bytes of an index
 
 # What is known of a stretch of windows: it repeats, it is the first of its copies,
 # it has an earlier match, or its only window is the first of its kind.
 REPEATED, FIRST, MATCHED, EARLIEST = range(4)
 
 
+def _gram_codes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit code of the gram that starts at each byte."""
+    eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)).copy()
+    codes = np.zeros(len(data) - GRAM + 1, np.uint64)
+    for i in range(0, GRAM, 8):
+        codes ^= codes >> np.uint64(29)
+        codes += eight[i : i + len(codes)]
+        codes *= np.uint64(0x9E3779B97F4A7C15)
+    codes ^= codes >> np.uint64(32)
+    codes *= np.uint64(0xC2B2AE3D27D4EB4F)
+    return codes
+
+
 def _pieces(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Gram code, piece code, start and extra windows of each piece of the texts
     in ``data``, where ``ends`` gives the end of each byte's text."""
     for begin in range(0, max(len(data) - WINDOW + 1, 0), CHUNK):
         part = data[begin : begin + CHUNK + WINDOW - 1]
-        place = np.arange(len(part) - GRAM + 1)
-        codes = span_hashes(part, place, place + GRAM, False)
-        least = (codes & np.uint64(0xFFFFFFFF00000000)) | place.astype(np.uint64)
+        codes = _gram_codes(part)
+        least = (codes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(codes), dtype=np.uint64)
         wide, width = 1, WINDOW - GRAM + 1
         while wide < width:
             step = min(wide, width - wide)
@@ -79,21 +92,30 @@ class RunIndex:
 
     def __init__(self, pieces: list[bytes]):
         lengths = np.array([len(p) for p in pieces])
-        text = np.frombuffer(b"".join(pieces) + bytes(2 * WINDOW), np.uint8)
+        text = np.frombuffer(b"".join(pieces) + bytes(WINDOW), np.uint8)
         n = len(text) - WINDOW
         ends = np.cumsum(lengths)
-        rank, depth = np.zeros(n, np.uint64), 8
+        bits, inside = np.uint64(PLACE_BITS), np.arange(n, dtype=np.uint64)
+
+        def ordered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Places by value and place, and the dense rank of each place's value."""
+            both = np.sort(values << bits | inside)
+            rows, values = (both & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64), both >> bits
+            rank = np.zeros(n, np.uint64)
+            rank[rows] = np.cumsum(np.append(False, values[1:] != values[:-1]))
+            return rows, rank
+
+        letters, depth = np.zeros(n, np.uint64), 5
         for i in range(depth):
-            rank = rank << np.uint64(8) | text[i : n + i]
-        rank = np.unique(rank, return_inverse=True)[1]
+            letters = letters << np.uint64(8) | text[i : n + i]
+        rows, rank = ordered(letters)
         while depth < WINDOW:
             step = min(depth, WINDOW - depth)
-            after = np.concatenate((rank[step:], np.zeros(step, rank.dtype)))
-            rank = np.unique(rank * n + after, return_inverse=True)[1]
+            rows, rank = ordered(rank << bits | np.concatenate((rank[step:], np.zeros(step, np.uint64))))
             depth += step
-        inside = np.arange(n - WINDOW)
-        self.places = inside[np.repeat(ends, lengths) - inside >= WINDOW]
-        rows = self.places[np.argsort(rank[self.places], kind="stable")]
+        whole = np.zeros(n, bool)
+        whole[: ends[-1]] = np.repeat(ends, lengths) - np.arange(ends[-1]) >= WINDOW
+        self.places, rows = np.flatnonzero(whole), rows[whole[rows]]
         same = np.append(False, rank[rows[1:]] == rank[rows[:-1]])
         before = text[rows - 1].astype(np.int64)
         opening = np.isin(rows, ends - lengths)
@@ -137,7 +159,7 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index each block of pieces, sorted by block and place, and give its matched windows."""
+    """Index pieces, sorted by gram and place, in blocks of whole grams; give the matched windows."""
 
     def search(rows: list[tuple]) -> pa.RecordBatch:
         pieces = [r[4] for r in rows]
@@ -155,7 +177,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block: list[tuple] = []
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if block and row[0] != block[0][0]:
+            if len(block) >= INDEX_PIECES and row[0] != block[-1][0]:
                 yield search(block)
                 block = []
             block.append(row)
@@ -209,16 +231,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeated = stored(pieces.join(often, "gram", "left_semi"), "repeated")
     place = F.struct("doc", "tag", "span")
     firsts = stored(repeated.groupBy("gram", "piece").agg(F.min(place).alias("place")).select("gram", "place.*"), "firsts")
-    variants = firsts.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram", (F.col("n") > BLOCK_PIECES).alias("split"))
+    variants = firsts.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram", (F.col("n") > INDEX_PIECES).alias("split"))
     compared = firsts.join(variants, "gram")
     wanted = stored(compared.groupBy("doc", "tag").agg(F.collect_list(F.struct("gram", "span", "split")).alias("wanted")), "wanted")
     fetched = stored(texts.join(wanted, ["doc", "tag"]).select("doc", "tag", "wanted", "text").mapInArrow(_fetch, "gram long, doc long, tag long, span long, text binary"), "pieces")
 
-    blocks = fetched.where("text IS NOT NULL").count() // BLOCK_PIECES + 1
-    block = F.pmod(F.xxhash64("gram"), F.lit(blocks)).alias("block")
     matched = (
-        fetched.where("text IS NOT NULL").select(block, "doc", "tag", "span", "text").distinct()
-        .repartition("block").sortWithinPartitions("block", "doc", "tag", "span")
+        fetched.where("text IS NOT NULL").distinct()
+        .repartition("gram").sortWithinPartitions("gram", "doc", "tag", "span")
         .mapInArrow(_match, "doc long, tag long, span long")
     )
     earliest = fetched.where("text IS NULL").groupBy("gram").agg(F.min(place).alias("place")).select("place.*")
