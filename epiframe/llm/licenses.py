@@ -21,10 +21,10 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 # Licenses: label, keyword, and the names it goes by after punctuation is dropped.
 LICENSES = r"""
-afl-3.0       | academic    | academic free license( v(ersion)?)?( 3)?( 0)?
-agpl-3.0      | affero      | (gnu )?affero (general public|gpl)( license)?( v(ersion)?)?( 3)?( 0)?
+afl-3.0       | academic    | academic free license( version| v)?( v?3)?( 0)?
+agpl-3.0      | affero      | (gnu )?affero (general public|gpl)( license)?( version| v)?( v?3)?( 0)?
 apache-1.1    | apache      | apache (software )?license( version)? 1 1
-apache-2.0    | apache      | apache( software)?( license)?( v(ersion)?)? 2( 0)?
+apache-2.0    | apache      | apache( software)?( license)?( version| v)? v?2( 0)?
 apsl-2.0      | apple       | apple public source license( version)?( 2)?( 0)?
 artistic-1.0  | artistic    | artistic license( version)? 1( 0)?
 artistic-2.0  | artistic    | artistic license( version)? 2( 0)?
@@ -51,36 +51,36 @@ cddl-1.0      | development | common development and distribution license
 cecill-2.1    | cecill      | cecill( version)?( 2)?( 1)?
 cpl-1.0       | common      | common public license( version)?( 1)?( 0)?
 ecl-2.0       | community   | educational community license( version)?( 2)?( 0)?
-epl-1.0       | eclipse     | eclipse public license( v(ersion)?)? 1( 0)?
-epl-2.0       | eclipse     | eclipse public license( v(ersion)?)? 2( 0)?
-eupl-1.2      | european    | european union public licen[cs]e( v(ersion)?)?( 1)?( 2)?
+epl-1.0       | eclipse     | eclipse public license( version| v)? v?1( 0)?
+epl-2.0       | eclipse     | eclipse public license( version| v)? v?2( 0)?
+eupl-1.2      | european    | european union public licen[cs]e( version| v)?( v?1)?( 2)?
 gfdl-1.3      | documentation | (gnu )?free documentation license( version)?( 1)?( [1-3])?
 gpl-2.0       | gpl         | (gnu )?gpl( ?v(ersion)?)? ?2( 0)?
-gpl-2.0       | public      | (gnu )?general public license( v(ersion)?)? 2( 0)?
+gpl-2.0       | public      | (gnu )?general public license( version| v)? v?2( 0)?
 gpl-3.0       | gpl         | (gnu )?gpl( ?v(ersion)?)? ?3( 0)?
-gpl-3.0       | public      | (gnu )?general public license( v(ersion)?)? 3( 0)?
+gpl-3.0       | public      | (gnu )?general public license( version| v)? v?3( 0)?
 isc           | isc         | isc licen[cs]e
-lgpl-2.1      | lesser      | (gnu )?lesser general public license( v(ersion)?)? 2( 1)?
+lgpl-2.1      | lesser      | (gnu )?lesser general public license( version| v)? v?2( 1)?
 lgpl-2.1      | lgpl        | lgpl( ?v(ersion)?)? ?2( 1)?
-lgpl-3.0      | lesser      | (gnu )?lesser general public license( v(ersion)?)? 3( 0)?
+lgpl-3.0      | lesser      | (gnu )?lesser general public license( version| v)? v?3( 0)?
 lgpl-3.0      | lgpl        | lgpl( ?v(ersion)?)? ?3( 0)?
 lppl-1.3c     | latex       | latex project public license( version)?( 1)?( 3c?)?
 mit           | mit         | mit licen[cs]e
 mit           | expat       | expat licen[cs]e
-mpl-1.1       | mozilla     | mozilla public license( v(ersion)?)? 1( [01])?
-mpl-2.0       | mozilla     | mozilla public license( v(ersion)?)? 2( 0)?
+mpl-1.1       | mozilla     | mozilla public license( version| v)? v?1( [01])?
+mpl-2.0       | mozilla     | mozilla public license( version| v)? v?2( 0)?
 ms-pl         | microsoft   | microsoft public license
 ms-rl         | microsoft   | microsoft reciprocal license
 ncsa          | illinois    | university of illinois( ncsa)? open source license
-odbl-1.0      | database    | open (data commons open )?database license( v(ersion)?)?( 1)?( 0)?
+odbl-1.0      | database    | open (data commons open )?database license( version| v)?( v?1)?( 0)?
 ofl-1.1       | font        | (sil )?open font license( version)?( 1)?( 1)?
-osl-3.0       | open        | open software license( v(ersion)?)?( 3)?( 0)?
+osl-3.0       | open        | open software license( version| v)?( v?3)?( 0)?
 postgresql    | postgresql  | postgresql license
 public-domain | domain      | (in|to) the public domain
 python-2.0    | python      | (python software foundation|psf) license( version)?( 2)?
 sspl-1.0      | server      | server side public license( version)?( 1)?
 unlicense     | unlicense   | (the )?unlicense
-upl-1.0       | universal   | universal permissive license( v(ersion)?)?( 1)?( 0)?
+upl-1.0       | universal   | universal permissive license( version| v)?( v?1)?( 0)?
 wtfpl         | wtfpl       | wtfpl
 zlib          | zlib        | zlib licen[cs]e
 zpl-2.1       | zope        | zope public license( version)?( 2)?( 1)?
