@@ -54,7 +54,7 @@ def nan_to_null(c: Column | str) -> Column:
 def inf_to_null(c: Column | str) -> Column:
     """Both infinities (and NaN) become NULL; finite values pass."""
     c = _col(c)
-    return F.when(F.abs(c) != F.lit(POS_INF), c)
+    return F.when((F.abs(c) != F.lit(POS_INF)) & ~F.isnan(c), c)
 
 
 def rate_per(num: Column | str, den: Column | str, scale: float = 100000) -> Column:

@@ -1,5 +1,5 @@
 """Summaries: grouped descriptive statistics, categorical value
-summaries, trend series and approximate quantiles, and the one-row
+summaries, trend series and quartiles, and the one-row
 whole-table counts a profile is made of (missing, distinct, extremes,
 means, date range, predicate counts, duplicates). Each summary is one
 aggregate, so Spark combines partial results in every task before the
@@ -62,17 +62,11 @@ def trend_series(df: DataFrame, key: str, x: str, y: str, baseline: float | None
     return out
 
 
-def approx_quartiles_by(df: DataFrame, key: str, col: str, accuracy: int = 10000) -> DataFrame:
-    """Per group, approximate quartiles of ``col`` (NULL dropped) from
-    Spark's mergeable quantile sketch; the rank error is at most
-    ``1 / accuracy`` of the group size."""
-    q = F.percentile_approx(col, list(QUARTILES), accuracy)
-    return (
-        df.where(F.col(col).isNotNull())
-        .groupBy(key)
-        .agg(q.alias("_q"))
-        .select(key, F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
-    )
+def quartiles_by(df: DataFrame, key: str, col: str) -> DataFrame:
+    """Per group, the linearly interpolated quartiles of ``col`` (NULL
+    dropped). They are exact: Spark keeps each group's distinct values and
+    their counts, which for a panel is bounded by the days of the series."""
+    return describe_by(df, key, col).select(key, "p25", "p50", "p75")
 
 
 def _missing(df: DataFrame, name: str) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiframe.functions.columns import POS_INF, coerce_date
+from epiframe.functions.columns import coerce_date, missing_or_negative_expr
 
 
 BROADCAST_BYTES = 64 << 20
@@ -82,19 +82,8 @@ def rows_negative(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col) < 0)
 
 
-def missing_or_negative(c: Column) -> Column:
-    """Predicate: NULL or negative (negative infinity included)."""
-    return F.coalesce(c < 0, F.lit(True))
-
-
 def rows_missing_or_negative(df: DataFrame, col: str) -> DataFrame:
-    return df.where(missing_or_negative(F.col(col)))
-
-
-def finite_only(df: DataFrame, col: str) -> DataFrame:
-    """Turn both infinities into NULL and drop the NULL rows."""
-    c = F.col(col)
-    return df.withColumn(col, F.when(F.abs(c) != F.lit(POS_INF), c)).where(F.col(col).isNotNull())
+    return df.where(missing_or_negative_expr(F.col(col)))
 
 
 def sort_by_date(df: DataFrame, date: str = "date", entity: str = "location") -> DataFrame:

@@ -68,57 +68,3 @@ def dedup_keep_last(df: DataFrame, keys: Sequence[str], seq: str | Sequence[str]
     order = [seq] if isinstance(seq, str) else list(seq)
     w = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def prefix_sum_in_file(
-    df: DataFrame,
-    key: str,
-    order: str,
-    value: str,
-    out: str,
-    block_size: int = 1 << 16,
-) -> DataFrame:
-    """Inclusive running sum of ``value`` along ``order`` within each ``key``.
-
-    A plain running window would put a whole file in one task. Instead the
-    lines are cut into blocks of ``block_size`` positions: block totals are
-    aggregated, their exclusive prefix is taken over the (much smaller)
-    per-block table, and each block adds its carry to a running sum that
-    only spans the block itself.
-    """
-    blk = F.floor(F.col(order) / F.lit(block_size))
-    tagged = df.withColumn("_blk", blk)
-    totals = tagged.groupBy(key, "_blk").agg(F.sum(value).alias("_blk_sum"))
-    carry_w = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carries = totals.select(
-        key, "_blk", F.coalesce(F.sum("_blk_sum").over(carry_w), F.lit(0)).alias("_carry")
-    )
-    in_blk = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        tagged.join(carries, [key, "_blk"])
-        .withColumn(out, F.col("_carry") + F.sum(value).over(in_blk))
-        .drop("_blk", "_carry")
-    )
-
-
-def prefix_max_in_file(
-    df: DataFrame,
-    key: str,
-    order: str,
-    value: str,
-    out: str,
-    block_size: int = 1 << 16,
-) -> DataFrame:
-    """Inclusive running maximum of ``value`` within each ``key``, in blocks
-    as :func:`prefix_sum_in_file`; NULL values are skipped."""
-    blk = F.floor(F.col(order) / F.lit(block_size))
-    tagged = df.withColumn("_blk", blk)
-    totals = tagged.groupBy(key, "_blk").agg(F.max(value).alias("_blk_max"))
-    carry_w = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carries = totals.select(key, "_blk", F.max("_blk_max").over(carry_w).alias("_carry"))
-    in_blk = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        tagged.join(carries, [key, "_blk"])
-        .withColumn(out, F.greatest(F.col("_carry"), F.max(value).over(in_blk)))
-        .drop("_blk", "_carry")
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.functions.columns import inf_to_null
-from epiframe.operators.aggregates import approx_quartiles_by, describe_by, describe_values_by, trend_series
+from epiframe.operators.aggregates import describe_by, describe_values_by, quartiles_by, trend_series
 from epiframe.operators.transform import rows_negative
 from epiframe.plans.panel import clean_panel, growth_factor_7d, incidence_7d, load_reports
 from epiframe.sources.csv_io import read_csv_typed, write_csv
@@ -118,4 +118,4 @@ def run_growth_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_approx_incidence_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     inc = incidence_7d(clean_panel(load_reports(spark, data_dir), entities=None))
-    return approx_quartiles_by(inc, "pais", "incidencia_7d")
+    return quartiles_by(inc, "pais", "incidencia_7d")

@@ -31,4 +31,4 @@ SELECT semana_fin, pais, casos_semana, factor_crec_7d FROM (
 ) WHERE casos_semana IS NOT NULL AND factor_crec_7d IS NOT NULL
 ), c AS (SELECT CAST(count(*) FILTER (WHERE factor_crec_7d IS NULL OR factor_crec_7d < 0) AS BIGINT) AS v FROM gro)
 SELECT 'growth_factor' AS check_name, 'factor_crec_7d' AS column_name, v = 0 AS passed, 'WARN' AS severity, v AS violations,
-       printf('invalid growth factor values: %d rows', v) AS message FROM c
+       printf('%d growth factors cannot be used', v) AS message FROM c

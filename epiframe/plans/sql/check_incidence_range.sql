@@ -17,4 +17,4 @@ SELECT date AS fecha, location AS pais,
 FROM clean
 ), c AS (SELECT CAST(count(*) FILTER (WHERE incidencia_7d < 0 OR incidencia_7d > 2000) AS BIGINT) AS v FROM inc)
 SELECT 'incidence_range' AS check_name, 'incidencia_7d' AS column_name, v = 0 AS passed, 'WARN' AS severity, v AS violations,
-       printf('values outside [0, 2000]: %d rows', v) AS message FROM c
+       printf('%d values lie beyond 0 to 2000', v) AS message FROM c

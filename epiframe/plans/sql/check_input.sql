@@ -17,11 +17,11 @@ WITH std AS (
   FROM std 
 )
 SELECT  r.* FROM counts, LATERAL (VALUES
-  ('no_future', 'date', v_future = 0, 'WARN', v_future, printf('rows dated after the reference day: %d', v_future)),
-  ('required', 'location', v_loc = 0, CASE WHEN v_loc = 0 THEN 'WARN' ELSE 'ERROR' END, v_loc, printf('key column present and never missing; missing rows: %d', v_loc)),
-  ('required', 'date', v_date = 0, CASE WHEN v_date = 0 THEN 'WARN' ELSE 'ERROR' END, v_date, printf('key column present and never missing; missing rows: %d', v_date)),
-  ('required', 'population', v_pop = 0, CASE WHEN v_pop = 0 THEN 'WARN' ELSE 'ERROR' END, v_pop, printf('key column present and never missing; missing rows: %d', v_pop)),
-  ('unique', 'location,date', v_dup = 0, 'WARN', v_dup, printf('duplicate (location, date) rows: %d', v_dup)),
-  ('positive', 'population', v_pos = 0, CASE WHEN v_pos = 0 THEN 'WARN' ELSE 'ERROR' END, v_pos, printf('rows with population <= 0: %d', v_pos)),
-  ('revisions', 'new_cases', true, 'WARN', v_neg, printf('negative new_cases (possible revisions): %d', v_neg))
+  ('no_future', 'date', v_future = 0, 'WARN', v_future, printf('%d reports come from the future', v_future)),
+  ('required', 'location', v_loc = 0, CASE WHEN v_loc = 0 THEN 'WARN' ELSE 'ERROR' END, v_loc, printf('%d reports lack this key', v_loc)),
+  ('required', 'date', v_date = 0, CASE WHEN v_date = 0 THEN 'WARN' ELSE 'ERROR' END, v_date, printf('%d reports lack this key', v_date)),
+  ('required', 'population', v_pop = 0, CASE WHEN v_pop = 0 THEN 'WARN' ELSE 'ERROR' END, v_pop, printf('%d reports lack this key', v_pop)),
+  ('unique', 'location,date', v_dup = 0, 'WARN', v_dup, printf('%d reports repeat an entity and day', v_dup)),
+  ('positive', 'population', v_pos = 0, CASE WHEN v_pos = 0 THEN 'WARN' ELSE 'ERROR' END, v_pos, printf('%d reports give no usable population', v_pos)),
+  ('revisions', 'new_cases', true, 'WARN', v_neg, printf('%d reports take cases back', v_neg))
 ) AS r(check_name, column_name, passed, severity, violations, message)

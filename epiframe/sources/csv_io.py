@@ -33,5 +33,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read CSV written by :func:`write_csv` back with a fixed schema."""
     opts = dict(CSV_OPTIONS)
+    # only an unquoted empty field is NULL; a quoted one is an empty string
+    opts.update({"nullValue": "\0", "emptyValue": ""})
     opts.update({"mode": "PERMISSIVE", "positiveInf": "Infinity", "negativeInf": "-Infinity", "nanValue": "NaN"})
     return spark.read.schema(schema).options(**opts).csv(path)

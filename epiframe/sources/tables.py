@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -18,7 +19,7 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job outputs.
 
     On a cluster this is ``spark.checkpoint.dir``, which every executor can
-    reach. When the session names none (a local run, a test), a fresh
+    reach. When a local session names none, a fresh
     folder is made and registered as the checkpoint folder, so the rest of
     the job sees one consistent setting.
     """
@@ -26,6 +27,8 @@ def work_dir(spark: SparkSession) -> str:
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor reaches")
         d = tempfile.mkdtemp(prefix="epiframe-")
         spark.conf.set("spark.checkpoint.dir", d)
         spark.sparkContext.setCheckpointDir(d)
