@@ -6,30 +6,28 @@ upsert keeps the maximum ``seq`` per key, which is associative,
 commutative and idempotent, so any grouping and order of downloads, and
 any replay, gives the same table as one deduplication of everything).
 
-The table is a bucketed table (:mod:`epiframe.sources.bucketed`) hashed
-on (entity, day). An upsert reads only the buckets its rows fall into,
-unions them with the incoming rows, reduces per key with ``max_by``
-(a map-side partial step cuts a key repeated across many rows to one row
-per task before the shuffle) and rewrites those buckets as a new version,
-switched in by one manifest write. A stop during an upsert leaves the
+The table is kept by month of the report day (:mod:`epiframe.sources.bucketed`).
+An upsert reads only the months its rows fall into, unions them with the
+incoming rows, reduces per key with ``max_by`` (a map-side partial step cuts a
+key repeated across many rows to one row per task before the shuffle) and
+rewrites those months as a new version, switched in by one manifest write
+that also lists the downloads applied. A stop during an upsert leaves the
 previous state in place and the rerun applies the download again.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.operators.transform import coerce_date_column
-from epiframe.sources.bucketed import DEFAULT_BUCKETS, read_table_buckets, table_schema, update_buckets
-from epiframe.sources.publish import read_small_text, write_small_text
+from epiframe.sources.bucketed import month_bucket, read_manifest, read_table_buckets, table_schema, update_buckets
 from epiframe.sources.tables import fresh_dir, read_table
 
 KEYS = ("country", "date")
-APPLIED = "_APPLIED"
+APPLIED = "applied"
 
 
 def coerce_reports(raw: DataFrame) -> DataFrame:
@@ -49,16 +47,16 @@ def keep_latest(df: DataFrame, keys: Iterable[str] = KEYS, seq: str = "seq") ->
 
 
 def upsert_latest(table_dir: str, incoming: DataFrame, keys: Iterable[str] = KEYS, seq: str = "seq",
-                  batch_id: int | None = None, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  batch_id: int | None = None, notes: dict | None = None) -> DataFrame:
     """Upsert ``incoming`` (dates already coerced) into the table at
-    ``table_dir`` (recording ``batch_id`` when given) and return the
-    table's current rows."""
+    ``table_dir`` (recording ``batch_id`` and ``notes`` when given) and
+    return the table's current rows. ``keys`` include the date."""
     keys = list(keys)
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         return keep_latest(stored.select(*new.columns).unionByName(new), keys, seq)
 
-    update_buckets(incoming, table_dir, keys, combine, n_buckets=n_buckets, batch_id=batch_id)
+    update_buckets(incoming, table_dir, month_bucket("date"), combine, batch_id=batch_id, notes=notes)
     return read_latest(incoming.sparkSession, table_dir)
 
 
@@ -68,8 +66,7 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def applied_downloads(spark: SparkSession, table_dir: str) -> set[int]:
-    text = read_small_text(spark, os.path.join(table_dir, APPLIED))
-    return {int(x) for x in text.split(",") if x} if text else set()
+    return set((read_manifest(spark, table_dir) or {}).get(APPLIED, []))
 
 
 def merge_downloads(raw: DataFrame, table_dir: str, per_upsert: int = 1) -> DataFrame:
@@ -77,8 +74,7 @@ def merge_downloads(raw: DataFrame, table_dir: str, per_upsert: int = 1) -> Data
     order, ``per_upsert`` downloads per upsert) and return the table.
 
     Downloads already recorded as applied are skipped, so a rerun after a
-    stop resumes where it left off; a download applied twice (stopped
-    between the upsert and its record) changes nothing. Only the list of
+    stop resumes where it left off. Only the list of
     download ids reaches the driver, never their rows.
     """
     spark = raw.sparkSession
@@ -88,9 +84,8 @@ def merge_downloads(raw: DataFrame, table_dir: str, per_upsert: int = 1) -> Data
     todo = [i for i in ids if i not in done]
     for start in range(0, len(todo), per_upsert):
         batch = todo[start:start + per_upsert]
-        upsert_latest(table_dir, reports.where(F.col("fetch_id").isin(batch)))
         done.update(batch)
-        write_small_text(spark, os.path.join(table_dir, APPLIED), ",".join(str(i) for i in sorted(done)))
+        upsert_latest(table_dir, reports.where(F.col("fetch_id").isin(batch)), notes={APPLIED: sorted(done)})
     if table_schema(spark, table_dir) is None:
         upsert_latest(table_dir, reports)
     return read_latest(spark, table_dir)

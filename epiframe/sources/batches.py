@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from epiframe.sources.publish import POINTER, publish, read_small_text, write_small_text
+from epiframe.sources.publish import POINTER, publish, read_state, write_state
 
 COMMITTED = "_BATCHES"
 
@@ -32,7 +32,7 @@ def version_name(batch_id: int) -> str:
 
 def committed_batch(spark: SparkSession, dataset_dir: str) -> int:
     """The id of the batch the dataset's current version comes from, or -1."""
-    name = read_small_text(spark, os.path.join(dataset_dir, POINTER))
+    name = read_state(spark, os.path.join(dataset_dir, POINTER))
     if not name or not name.startswith("batch-"):
         return -1
     return int(name.split("-")[1])
@@ -44,7 +44,7 @@ def publish_batch(df: DataFrame, dataset_dir: str, batch_id: int) -> None:
 
 
 def committed_batches(spark: SparkSession, dataset_dir: str) -> list[str]:
-    text = read_small_text(spark, os.path.join(dataset_dir, COMMITTED))
+    text = read_state(spark, os.path.join(dataset_dir, COMMITTED))
     return [x for x in text.split(",") if x] if text else []
 
 
@@ -57,7 +57,7 @@ def append_batch(df: DataFrame, dataset_dir: str, batch_id: int) -> bool:
         return False
     name = version_name(batch_id)
     df.write.mode("errorifexists").parquet(os.path.join(dataset_dir, name))
-    write_small_text(spark, os.path.join(dataset_dir, COMMITTED), ",".join([*done, name]))
+    write_state(spark, os.path.join(dataset_dir, COMMITTED), ",".join([*done, name]))
     return True
 
 

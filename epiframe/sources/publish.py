@@ -1,12 +1,16 @@
 """Publishing datasets so that readers never see a partial output.
 
 Each dataset lives in its own folder. A write goes to a new version
-subfolder that no reader looks at; only when Spark has committed it is
-the folder's ``_LATEST`` pointer switched to it. A job stopped at any
-moment leaves at most an unreferenced version behind, and its rerun
-writes a fresh version and switches the pointer, so readers see either
-the earlier complete output or the new complete output. Old versions are
-kept; removing them is a retention decision for the table's owner.
+subfolder that no reader looks at; only when Spark has committed it is the
+dataset's ``_LATEST`` state switched to it. States are small numbered files:
+a new one is written under a temporary name and renamed to the next number,
+and readers take the highest. Nothing is deleted before that, so a job stopped
+at any moment leaves the earlier state in place. Afterwards versions that the
+new state replaces are removed if this run wrote them; those of earlier runs
+are left to the table's owner. A dataset has one writer at a time.
+
+Read a dataset with :func:`read_published`, or with any reader from the folder
+that :func:`current_version` names.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from epiframe.sources.csv_io import read_csv_typed, write_csv
 from epiframe.sources.tables import fresh_dir
 
 POINTER = "_LATEST"
+_written: set[str] = set()
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,32 +34,59 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
-def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file: write a sibling, then rename it over."""
-    fs, target, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+def _states(fs, folder) -> list[tuple[int, object]]:
+    """The numbered states in ``folder``, oldest first."""
+    if not fs.exists(folder):
+        return []
+    paths = [status.getPath() for status in fs.listStatus(folder)]
+    return sorted((int(p.getName()), p) for p in paths if p.getName().isdigit())
 
 
-def read_small_text(spark: SparkSession, path: str) -> str | None:
-    fs, target, jvm = _fs(spark, path)
-    if not fs.exists(target):
+def write_state(spark: SparkSession, path: str, text: str) -> None:
+    """Make one line of text the current state at ``path``."""
+    fs, folder, jvm = _fs(spark, path)
+    known = _states(fs, folder)
+    target = os.path.join(path, f"{known[-1][0] + 1 if known else 0:012d}")
+    temporary = jvm.org.apache.hadoop.fs.Path(path, f".{uuid.uuid4().hex}.tmp")
+    out = fs.create(temporary, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if not fs.rename(temporary, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"{target} could not be written")
+    _written.add(target)
+    for number, _ in known[:-1]:  # a reader may be about to open the last one
+        remove_own(spark, os.path.join(path, f"{number:012d}"))
+
+
+def read_state(spark: SparkSession, path: str) -> str | None:
+    """The current state at ``path``, or None if there is none yet."""
+    fs, folder, jvm = _fs(spark, path)
+    known = _states(fs, folder)
+    if not known:
         return None
-    stream = fs.open(target)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(known[-1][1]), "UTF-8"))
     line = reader.readLine()
     reader.close()
     return line
 
 
+def own(path: str) -> str:
+    """Note that this run writes ``path``, so that it may remove it later."""
+    _written.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder if this run wrote it."""
+    if path in _written:
+        fs, target, _ = _fs(spark, path)
+        fs.delete(target, True)
+        _written.discard(path)
+
+
 def current_version(spark: SparkSession, dataset_dir: str) -> str | None:
     """Path of the committed version of a dataset, or None if none yet."""
-    name = read_small_text(spark, os.path.join(dataset_dir, POINTER))
+    name = read_state(spark, os.path.join(dataset_dir, POINTER))
     return None if name is None else os.path.join(dataset_dir, name)
 
 
@@ -63,14 +95,17 @@ def publish(df: DataFrame, dataset_dir: str, fmt: str = "parquet", version: str
     Returns the version's path."""
     spark = df.sparkSession
     name = version or f"v-{uuid.uuid4().hex}"
-    target = os.path.join(dataset_dir, name)
+    earlier = current_version(spark, dataset_dir)
+    target = own(os.path.join(dataset_dir, name))
     if fmt == "parquet":
         df.write.mode("errorifexists").parquet(target)
     elif fmt == "csv":
         write_csv(df, target, mode="errorifexists")
     else:
         raise ValueError(f"unknown format {fmt!r}")
-    write_small_text(spark, os.path.join(dataset_dir, POINTER), name)
+    write_state(spark, os.path.join(dataset_dir, POINTER), name)
+    if earlier:
+        remove_own(spark, earlier)
     return target
 
 
