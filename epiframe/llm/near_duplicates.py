@@ -72,7 +72,9 @@ def shingle_sets(texts: Texts, k: int) -> tuple[np.ndarray, np.ndarray]:
     code.sort()
     if len(code):
         code = code[np.concatenate(([True], code[1:] != code[:-1]))]
-    return code, np.searchsorted(code, np.arange(texts.rows + 1, dtype=np.uint64) << np.uint64(52))
+    # the end is the length itself: the bound of a 4,097th text does not fit 64 bits
+    begins = np.searchsorted(code, np.arange(texts.rows, dtype=np.uint64) << np.uint64(52))
+    return code, np.append(begins, len(code))
 
 
 def _signer(spec: NearDuplicates):

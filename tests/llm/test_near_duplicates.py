@@ -58,6 +58,13 @@ def test_chains_and_large_groups_cut_into_blocks(make):
         assert listed(near_duplicates(make(all_texts), spec=NearDuplicates(block_shingles=block))) == want
 
 
+def test_thousands_of_short_texts(spark):
+    texts = {i: f"a{i // 2} b{i // 2} c{i // 2} d{i // 2}" + " e" * (i % 2) for i in range(1, 5001)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    spec = NearDuplicates(shingle_words=1, percent=80)
+    assert listed(near_duplicates(docs, spec=spec)) == {i: (4 + i % 2, max(i - i % 2, 1)) for i in texts}
+
+
 def test_odd_rows(odd, empty, clashing):
     rows = near_duplicates(clashing(odd, "kept", "key", "node")).collect()
     assert len(rows) == odd.count() and all(r["kept"] for r in rows)
