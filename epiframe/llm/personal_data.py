@@ -1,7 +1,10 @@
 """Personal data and secrets, found by weak supervision.
 
 Fixed patterns find e-mail addresses, network addresses, card and phone
-numbers. Further candidates, strings that may be secrets, are put to three
+numbers. Names with a title or an introduction, postal addresses, bank accounts
+and identity numbers have patterns of their own. A value written after a word
+such as ``password`` and an equals sign is a secret whatever it looks like.
+Other strings that may be secrets are put to three
 labelers that vote for, against or not at all: a format expression, a list of
 known key prefixes, and the words just before. Expectation-maximisation over
 the counts of vote patterns estimates how reliable each labeler is; the
@@ -18,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm.spans import match_spans
+from epiframe.llm.spans import SPANS, match_spans
 from epiframe.llm.storage import stored
 from epiframe.sources.tables import read_table
 
@@ -29,15 +32,46 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 PART = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-KINDS = ("email", "ip", "card", "phone", "secret")
-
-# Strings long enough to be a key, and the words before them.
-CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])[A-Za-z0-9_-]{16,200}(?![A-Za-z0-9_-])"
-FORMATS = r"^(?:[A-Z]{4}[0-9A-Z]{16}|(?=.*[a-f])[0-9a-f]{16,128}|[a-z]{2,4}[_-](?:[a-z]{2,8}[_-])?[0-9A-Za-z]{16,})$"
+KINDS = ("email", "ip", "card", "phone", "secret", "name", "address", "account", "identity")
+
+# Strings long enough to be a key: of letters and digits, and those that other marks hold together.
+CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,}+"
+JOINED = r"(?<![A-Za-z0-9_/+.-])(?=[A-Za-z_/+.-]*+[0-9])[A-Za-z0-9_/+.-]{15,}[A-Za-z0-9_/+-]={0,2}"
+FORMATS = r"^(?:[A-Z]{4}[0-9A-Z]{16}|(?=.*[a-f])[0-9a-f]{16,}|[a-z]{2,4}[_-](?:[a-z]{2,8}[_-])?[0-9A-Za-z]{16,})$"
+# Letters of both cases and digits that alternate as they do in random strings only.
+ALTERNATION = "[A-Z][a-z][A-Z]|[A-Za-z][0-9][A-Za-z]|[0-9][A-Za-z][0-9]"
 # Prefixes that public services give their keys.
-KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "sk_live_", "sk_test_", "xoxb-", "xoxp-", "npm_", "ya29", "hf_")
-CONTEXT = r"(?i)(?:password|passwd|pwd|token|secret|api[_ -]?key|access[_ -]?key|credential|authorization|bearer)\s*[=:]?\s*[\"']?$"
-CONTEXT_CHARS = 24
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "sk_live_", "sk_test_", "xoxb-", "xoxp-", "npm_", "ya29", "hf_", "eyJ")
+SECRET_WORD = (
+    r"(?:password|passwd|passphrase|pwd|token|secret|api[_ -]?key|access[_ -]?key|private[_ -]?key|credentials?|authorization|bearer"
+    r"|passwort|kennwort|contraseña|mot de passe)"
+)
+CONTEXT = rf"(?i){SECRET_WORD}\s*[=:]?\s*[\"']?$"
+GIVEN = r"[\"']?(?:\s*+[=:]++>?\s*+(?:(?:bearer|basic)\s++)?|\s++(?:is|was|ist|es|est)\s++)"
+VALUE_LEAD = rf"(?i){SECRET_WORD}(?:{GIVEN}|\s++)"
+VALUE = rf"{VALUE_LEAD}(?:\"[^\"\n]++\"|'[^'\n]++'|[^\s\"'<>]*[^\s\"'<>.,;)])"
+CONTEXT_CHARS = 48
+
+# Further personal data, by what people write around it.
+_NAME = r"\p{Lu}[\p{L}'’-]*+(?:\.?\x20(?:(?:van|von|de|der|den|la|del|di|da|le)\x20){0,2}\p{Lu}[\p{L}'’-]*+){0,3}"
+NAME_LEAD = (
+    r"(?<![\p{L}\p{N}])(?:(?:Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Sr|Sra|Mme|Mlle)\.?|Herrn?|Frau|Señora?|Doña|Monsieur|Madame|Mademoiselle"
+    r"|(?i:my name is|(?:full |first |last )?name:|mein name ist|ich heiße|me llamo|mi nombre es|je m['’]appelle|mon nom est))\x20"
+)
+NAME = NAME_LEAD + _NAME
+_TOWN = r"(?:,?\x20(?:[A-Z]{1,2}-)?[0-9]{4,5}\x20\p{Lu}[\p{L}-]++|,\x20\p{Lu}[\p{L}-]++(?:\x20\p{Lu}[\p{L}-]++)?(?:,?\x20[A-Z]{2})?(?:,?\x20[0-9]{5}(?:-[0-9]{4})?)?)?"
+ADDRESS = (
+    r"(?<![\p{L}\p{N}])(?:[0-9]{1,5}[A-Za-z]?,?\x20(?:(?:[NSEW]\.?\x20)?(?:[\p{Lu}0-9][\p{L}0-9'.-]*+\x20){1,4}"
+    r"(?:Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Ln|Drive|Dr|Court|Ct|Square|Sq|Terrace|Highway|Hwy|Parkway|Way)(?![\p{L}])\.?"
+    r"|(?:bis\x20|ter\x20)?(?i:rue|avenue|boulevard|place|chemin|allée|quai|impasse)\x20(?:(?:de|du|des|la|le|les)\x20){0,2}(?:[dl]['’])?\p{Lu}[\p{L}'-]*+(?:\x20\p{Lu}[\p{L}'-]*+){0,3})"
+    r"|(?<![\p{L}-])\p{Lu}[\p{L}-]*(?:straße|strasse|str\.|weg|platz|allee|gasse)\x20[0-9]{1,4}[a-z]?(?![\p{L}\p{N}])"
+    r"|(?:Calle|Avenida|Avda\.|Plaza|Paseo|C/)\x20?(?:(?:de|del|la|las|los|el)\x20){0,2}\p{Lu}[\p{L}-]*+(?:\x20(?:(?:de|del|la|y)\x20){0,2}\p{Lu}[\p{L}-]*+){0,3},?\x20(?:n[º°.]\x20?)?[0-9]{1,4}(?![0-9])"
+    r"|(?:P\.?\x20?O\.?\x20Box|Postfach|Apartado)\x20[0-9]++)" + _TOWN
+)
+IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[0-9A-Z]{4}){2,7}(?:\x20?[0-9A-Z]{1,3})?(?![A-Za-z0-9])"
+ACCOUNT_LEAD = r"(?i)(?<![\p{L}])(?:account|acct|a/c|routing|sort code|kontonummer|konto|cuenta|compte)\.?(?:\x20(?:number|no|nr|num|n[º°])\.?)?\x20?[:#=]?\x20?#?"
+ACCOUNT = ACCOUNT_LEAD + r"[0-9](?:[\x20-]?[0-9]){5,19}(?![0-9])"
+IDENTITY = r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
 LABELERS = ("by_format", "by_prefix", "by_context")
 
 
@@ -82,27 +116,74 @@ def base_spans(text: Column) -> Column:
     ))
 
 
+def _iban(c: Column) -> Column:
+    """Whether the check digits of an account number are right."""
+    plain = F.replace(c, F.lit(" "), F.lit(""))
+    marks = F.split(F.concat(F.substring(plain, F.lit(5), F.length(plain)), F.substring(plain, 1, 4)), "")
+    step = lambda rest, x: F.when(x.between("0", "9"), (rest * 10 + F.ascii(x) - 48) % 97).when(x != "", (rest * 100 + F.ascii(x) - 55) % 97).otherwise(rest)
+    return F.aggregate(marks, F.lit(0), step) == 1
+
+
+def further_spans(text: Column) -> Column:
+    """Spans of names, postal addresses, bank accounts and identity numbers."""
+    every = lambda m: F.lit(True)
+
+    def after(kind: str, pattern: str, lead: str) -> Column:
+        skip = lambda m: F.length(F.regexp_extract(m["match"], f"^(?:{lead})", 0))
+        found = F.transform(match_spans(text, F.lit(pattern)), lambda m: _span(kind, {"start": m["start"] + skip(m), "end": m["end"]}))
+        return F.coalesce(F.when(text.rlike(pattern), found), _no_spans())
+
+    return F.concat(
+        after("name", NAME, NAME_LEAD), _spans(text, "address", ADDRESS, text.rlike(ADDRESS), every),
+        _spans(text, "account", IBAN, text.rlike(IBAN), _iban), after("account", ACCOUNT, ACCOUNT_LEAD),
+        _spans(text, "identity", IDENTITY, text.rlike(IDENTITY), every),
+    )
+
+
+def _values(text: Column) -> Column:
+    """Places of what follows a word for a secret, without the quotes around it."""
+
+    def bare(m: Column) -> Column:
+        lead = F.length(F.regexp_extract(m["match"], VALUE_LEAD, 0))
+        rest = F.substring(m["match"], lead + 1, F.length(m["match"]))
+        quote = F.when(rest.rlike("^[\"']"), 1).otherwise(0)
+        return F.struct(
+            (m["start"] + lead + quote).alias("start"), (m["end"] - quote).alias("end"), F.substring(rest, quote + 1, F.length(rest) - 2 * quote).alias("match")
+        )
+
+    return F.when(text.rlike(VALUE), F.transform(match_spans(text, F.lit(VALUE)), bare))
+
+
 def _candidates(text: Column) -> Column:
-    """Possible secrets with each labeler's vote (1, -1, or 0 for none) and their features."""
+    """Possible secrets with each labeler's vote (1, -1, or 0 for none) and their
+    features; ``given`` ones are written as the value of a word for a secret."""
 
     def look(m: Column) -> Column:
         word, from_ = m["match"], F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0))
         before = F.substring(text, from_ + 1, m["start"] - from_)
         known = reduce(lambda a, b: a | b, (F.startswith(word, F.lit(p)) for p in KEY_PREFIXES))
         share = F.length(_digits(word)) / F.length(word)
+        random = word.rlike("[a-z]") & word.rlike("[A-Z]") & (F.regexp_count(word, F.lit(ALTERNATION)) >= 3)
+        telling = before.rlike("[=:>\"']\\s*$") | word.rlike("[^\\p{L}]")
         return F.struct(
             m["start"].alias("start"), F.lit(KINDS.index("secret")).alias("kind"), m["end"].alias("end"),
-            F.when(word.rlike(FORMATS), 1).otherwise(-1).alias("by_format"), F.when(known, 1).otherwise(0).alias("by_prefix"),
-            F.when(before.rlike(CONTEXT), 1).when(before.rlike(r"[0-9]\W*$"), -1).otherwise(0).alias("by_context"),
+            F.when(word.rlike(FORMATS) | random, 1).when((F.length(word) < 16) & word.rlike("[^\\p{L}]"), 0).otherwise(-1).alias("by_format"),
+            F.when(known, 1).otherwise(0).alias("by_prefix"),
+            F.when(before.rlike(CONTEXT) & telling, 1).when(before.rlike(r"[0-9]\W*$"), -1).otherwise(0).alias("by_context"),
             F.least(F.floor(F.length(word) / 8), F.lit(6)).cast("int").alias("length"),
             F.floor(share * 4).cast("int").alias("digits"),
-            F.when(word.rlike("^[0-9]+$"), 0).when(word.rlike("^[0-9A-Z]+$"), 1).when(word.rlike("^[0-9a-f]+$"), 2).when(word.rlike("[_-]"), 3).otherwise(4).alias("letters"),
+            F.when(word.rlike("^[0-9]+$"), 0).when(word.rlike("^[0-9A-Z]+$"), 1).when(word.rlike("^[0-9a-f]+$"), 2).when(word.rlike("[_-]"), 3).when(word.rlike("^\\p{L}+$"), PLAIN).otherwise(4).alias("letters"),
+            (before.rlike(f"(?i){SECRET_WORD}{GIVEN}[\"']?$") & telling & ~word.rlike(r"^[A-Za-z_][A-Za-z0-9_.]*+\(")).alias("given"),
         )
 
-    return F.when(text.rlike(CANDIDATE), F.transform(match_spans(text, F.lit(CANDIDATE)), look))
+    joined = F.filter(match_spans(text, F.lit(JOINED)), lambda m: m["match"].rlike("[/+.=]"))
+    none = F.array().cast(SPANS)
+    places = F.concat(*(F.coalesce(x, none) for x in (F.when(text.rlike(CANDIDATE), match_spans(text, F.lit(CANDIDATE))), F.when(text.rlike(JOINED), joined), _values(text))))
+    return F.transform(F.array_distinct(places), look)
 
 
 FEATURES = ("length", "digits", "letters")
+PLAIN = 5  # letters alone: a secret only where it is given as one
 
 
 def _reliabilities(patterns: DataFrame, start: Labelers) -> Column:
@@ -156,8 +237,8 @@ def personal_data(docs: DataFrame, text_col: str = "text", labelers: Labelers =
     Returns the columns of ``docs`` and
     ``base`` and ``spans``: arrays of ``(start, kind, end)`` in code points,
     by start, where ``kind`` counts through ``KINDS``. ``base`` holds what the
-    fixed patterns find and ``spans`` also the secrets that the classifier
-    accepts outside of them. Columns of these names are replaced. A NULL or
+    fixed patterns find and ``spans`` also the further kinds, the secrets
+    given as values, and those that the classifier accepts outside of the base. Columns of these names are replaced. A NULL or
     empty text has none; equal rows get equal results.
     """
     plain = docs.drop("base", "spans")
@@ -167,11 +248,19 @@ def personal_data(docs: DataFrame, text_col: str = "text", labelers: Labelers =
     score = _classifier(patterns, _reliabilities(patterns, labelers))
 
     def new(c: Column) -> Column:
-        return (score(c) > 0) & ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
+        apart = ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
+        beyond = ~F.exists("base", lambda b: (b["start"] <= c["start"]) & (c["end"] <= b["end"]))
+        return ((score(c) > 0) & apart & (c["letters"] != PLAIN)) | (c["given"] & beyond)
 
     accepted = F.transform(F.filter("_candidates", new), lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end")))
-    searched = plain.withColumns({"base": base_spans(text), "_candidates": _candidates(text)})
-    return searched.select(*plain.columns, "base", F.array_sort(F.concat("base", F.coalesce(accepted, _no_spans()))).alias("spans"))
+    searched = plain.withColumns({"base": base_spans(text), "_candidates": _candidates(text), "_further": further_spans(text)})
+    found = searched.withColumn("_found", F.array_distinct(F.concat(accepted, "_further")))
+
+    def outermost(x: Column) -> Column:
+        wider = lambda y: (y["start"] <= x["start"]) & (x["end"] <= y["end"]) & (y["end"] - y["start"] > x["end"] - x["start"])
+        return ~F.exists("_found", wider) & ~F.exists("base", lambda b: (b["start"] <= x["start"]) & (x["end"] <= b["end"]))
+
+    return found.select(*plain.columns, "base", F.array_sort(F.concat("base", F.filter("_found", outermost))).alias("spans"))
 
 
 def written(spans: Column) -> Column:
@@ -181,13 +270,13 @@ def written(spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans the first counts."""
+    """The text with each span replaced by its kind in brackets; overlapping spans are replaced together, by the first one's."""
     label = lambda s: F.concat(F.lit("["), F.upper(F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1)), F.lit("]"))
 
     def step(state: Column, s: Column) -> Column:
         gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
         done = F.struct(s["end"].alias("at"), F.concat(state["made"], gap, label(s)).alias("made"))
-        return F.when(s["start"] >= state["at"], done).otherwise(state)
+        return F.when(s["start"] >= state["at"], done).otherwise(F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["made"].alias("made")))
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("made"))
     joined = F.aggregate(spans, begin, step, lambda s: F.concat(s["made"], F.substring(text, s["at"] + 1, F.length(text))))

@@ -65,6 +65,27 @@ def test_secrets_are_told_from_other_strings(make):
         assert ("[SECRET]" in r["clean"]) == (r["text"] in keys), r
 
 
+def test_every_secret_and_further_kinds(make):
+    # all keys, names and numbers here are made up for the test
+    long_token = "ghp_" + "aB3dE5fG7h" * 30
+    texts = {
+        f"the key {long_token} ends": "the key [SECRET] ends",
+        "aws_secret_access_key = wJa1rXUtnF3MI/K7MDENG/bPxRf1CYzz+MPL3K3Y.": "aws_secret_access_key = [SECRET].",
+        "secret = hunter2": "secret = [SECRET]",
+        'password: "correct horse battery" and more': 'password: "[SECRET]" and more',
+        "the secret garden is open": None,
+        "Dear Mrs. Ada Example, thank you": "Dear Mrs. [NAME], thank you",
+        "I live at 12 Sample Street and work": "I live at [ADDRESS] and work",
+        "Musterstra\u00dfe 5, 12345 Musterstadt": "[ADDRESS]",
+        "pay to GB82 WEST 1234 5698 7654 32 now": "pay to [ACCOUNT] now",
+        "pay to GB83 WEST 1234 5698 7654 32 now": None,
+        "account number: 12345678": "account number: [ACCOUNT]",
+        "her number 123-45-6789 was": "her number [IDENTITY] was",
+    }
+    rows = personal_data(make(list(texts))).select("text", redacted(F.col("text"), F.col("spans")).alias("clean")).collect()
+    assert {r["text"]: r["clean"] for r in rows} == {text: clean or text for text, clean in texts.items()}
+
+
 def test_redaction_and_no_rows(make, empty):
     rows = personal_data(make(["write to me@example.org or +1 555 010 9999!", "nothing", None])).orderBy("doc_id").select(redacted(F.col("text"), F.col("spans"))).collect()
     assert [r[0] for r in rows] == ["write to [EMAIL] or [PHONE]!", "nothing", None]
