@@ -19,71 +19,90 @@ WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 # Phrases that are always reported, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Licenses: label, keyword, and the names it goes by after punctuation is dropped.
+# Licenses: label, keyword (it begins a word), and the names it goes by after punctuation is dropped.
 LICENSES = r"""
-afl-3.0       | academic    | academic free license( version| v)?( v?3)?( 0)?
-agpl-3.0      | affero      | (gnu )?affero (general public|gpl)( license)?( version| v)?( v?3)?( 0)?
-apache-1.1    | apache      | apache (software )?license( version)? 1 1
-apache-2.0    | apache      | apache( software)?( license)?( version| v)? v?2( 0)?
-apsl-2.0      | apple       | apple public source license( version)?( 2)?( 0)?
-artistic-1.0  | artistic    | artistic license( version)? 1( 0)?
-artistic-2.0  | artistic    | artistic license( version)? 2( 0)?
-bsd-0-clause  | bsd         | (zero|0) clause bsd
-bsd-2-clause  | bsd         | (bsd (2|two) clause|simplified bsd|freebsd license)
-bsd-3-clause  | bsd         | (bsd (3|three) clause|(new|modified|revised) bsd)
-bsd-4-clause  | bsd         | (bsd (4|four) clause|original bsd)
-bsl-1.0       | boost       | boost software license( version)?( 1)?( 0)?
-busl-1.1      | business    | business source license( version)?( 1)?( 1)?
-cc0-1.0       | cc0         | (creative commons )?cc0( 1)?( 0)?( universal)?
-cc-by-2.0     | by          | (cc by|creative commons attribution) 2( 0)?
-cc-by-3.0     | by          | cc by 3( 0)?
-cc-by-4.0     | by          | cc by 4( 0)?
-cc-by-4.0     | attribution | creative commons attribution 4( 0)?( international)?
-cc-by-nc      | nc          | cc by nc( [1-4]( 0)?)?
-cc-by-nc      | noncommercial | attribution non ?commercial( [1-4]( 0)?)?
-cc-by-nc-nd   | nd          | cc by nc nd( [1-4]( 0)?)?
-cc-by-nc-sa   | sa          | cc by nc sa( [1-4]( 0)?)?
-cc-by-nd      | nd          | cc by nd( [1-4]( 0)?)?
-cc-by-sa      | sa          | cc by sa( [1-4]( 0)?)?
-cc-by-sa      | sharealike  | attribution share ?alike( [1-4]( 0)?)?
-cddl-1.0      | cddl        | cddl( version)?( 1)?( 0)?
-cddl-1.0      | development | common development and distribution license
-cecill-2.1    | cecill      | cecill( version)?( 2)?( 1)?
-cpl-1.0       | common      | common public license( version)?( 1)?( 0)?
-ecl-2.0       | community   | educational community license( version)?( 2)?( 0)?
-epl-1.0       | eclipse     | eclipse public license( version| v)? v?1( 0)?
-epl-2.0       | eclipse     | eclipse public license( version| v)? v?2( 0)?
-eupl-1.2      | european    | european union public licen[cs]e( version| v)?( v?1)?( 2)?
-gfdl-1.3      | documentation | (gnu )?free documentation license( version)?( 1)?( [1-3])?
-gpl-2.0       | gpl         | (gnu )?gpl( ?v(ersion)?)? ?2( 0)?
-gpl-2.0       | public      | (gnu )?general public license( version| v)? v?2( 0)?
-gpl-3.0       | gpl         | (gnu )?gpl( ?v(ersion)?)? ?3( 0)?
-gpl-3.0       | public      | (gnu )?general public license( version| v)? v?3( 0)?
-isc           | isc         | isc licen[cs]e
-lgpl-2.1      | lesser      | (gnu )?lesser general public license( version| v)? v?2( 1)?
-lgpl-2.1      | lgpl        | lgpl( ?v(ersion)?)? ?2( 1)?
-lgpl-3.0      | lesser      | (gnu )?lesser general public license( version| v)? v?3( 0)?
-lgpl-3.0      | lgpl        | lgpl( ?v(ersion)?)? ?3( 0)?
-lppl-1.3c     | latex       | latex project public license( version)?( 1)?( 3c?)?
-mit           | mit         | mit licen[cs]e
-mit           | expat       | expat licen[cs]e
-mpl-1.1       | mozilla     | mozilla public license( version| v)? v?1( [01])?
-mpl-2.0       | mozilla     | mozilla public license( version| v)? v?2( 0)?
-ms-pl         | microsoft   | microsoft public license
-ms-rl         | microsoft   | microsoft reciprocal license
-ncsa          | illinois    | university of illinois( ncsa)? open source license
-odbl-1.0      | database    | open (data commons open )?database license( version| v)?( v?1)?( 0)?
-ofl-1.1       | font        | (sil )?open font license( version)?( 1)?( 1)?
-osl-3.0       | open        | open software license( version| v)?( v?3)?( 0)?
-postgresql    | postgresql  | postgresql license
-public-domain | domain      | (in|to) the public domain
-python-2.0    | python      | (python software foundation|psf) license( version)?( 2)?
-sspl-1.0      | server      | server side public license( version)?( 1)?
-unlicense     | unlicense   | (the )?unlicense
-upl-1.0       | universal   | universal permissive license( version| v)?( v?1)?( 0)?
-wtfpl         | wtfpl       | wtfpl
-zlib          | zlib        | zlib licen[cs]e
-zpl-2.1       | zope        | zope public license( version)?( 2)?( 1)?
+afl-3.0       | academic free                | academic free license( version| v)?( v?3)?( 0)?
+afl-3.0       | afl                          | afl( ?v(ersion)?)? ?3( 0)?
+agpl-3.0      | affero                       | (gnu )?affero (general public|gpl)( license)?( version| v)?( v?3)?( 0)?
+agpl-3.0      | agpl                         | (gnu )?agpl( ?v(ersion)?)? ?3( 0)?
+apache-1.1    | apache                       | apache (software )?license( version)? 1 1
+apache-2.0    | apache                       | apache( software)?( license)?( version| v)? v?2( 0)?
+apsl-2.0      | apple public                 | apple public source license( version)?( 2)?( 0)?
+artistic-1.0  | artistic license             | artistic license( version)? 1( 0)?
+artistic-2.0  | artistic license             | artistic license( version)? 2( 0)?
+bsd-0-clause  | clause bsd                   | (zero|0) clause bsd
+bsd-2-clause  | bsd                          | bsd (2|two) clause
+bsd-2-clause  | simplified bsd               | simplified bsd
+bsd-2-clause  | freebsd                      | freebsd license
+bsd-3-clause  | bsd                          | (bsd (3|three) clause|(new|modified|revised) bsd)
+bsd-4-clause  | bsd                          | (bsd (4|four) clause|original bsd)
+bsl-1.0       | boost software               | boost software license( version)?( 1)?( 0)?
+busl-1.1      | business source              | business source license( version)?( 1)?( 1)?
+busl-1.1      | busl                         | busl( ?v(ersion)?)? ?1 1
+cc-by-2.0     | cc by                        | cc by 2( 0)?
+cc-by-2.0     | creative commons attribution | creative commons attribution 2( 0)?
+cc-by-3.0     | cc by                        | cc by 3( 0)?
+cc-by-4.0     | cc by                        | cc by 4( 0)?
+cc-by-4.0     | creative commons attribution | creative commons attribution 4( 0)?( international)?
+cc-by-nc      | cc by                        | cc by nc( [1-4]( 0)?)?
+cc-by-nc      | attribution non              | attribution non ?commercial( [1-4]( 0)?)?
+cc-by-nc-nd   | cc by                        | cc by nc nd( [1-4]( 0)?)?
+cc-by-nc-sa   | cc by                        | cc by nc sa( [1-4]( 0)?)?
+cc-by-nd      | cc by                        | cc by nd( [1-4]( 0)?)?
+cc-by-sa      | cc by                        | cc by sa( [1-4]( 0)?)?
+cc-by-sa      | attribution share            | attribution share ?alike( [1-4]( 0)?)?
+cc0-1.0       | cc0                          | (creative commons )?cc0( 1)?( 0)?( universal)?
+cddl-1.0      | cddl                         | cddl( version)?( 1)?( 0)?
+cddl-1.0      | common development           | common development and distribution license
+cecill-2.1    | cecill                       | cecill( version)?( 2)?( 1)?
+cpl-1.0       | common public                | common public license( version)?( 1)?( 0)?
+ecl-2.0       | educational community        | educational community license( version)?( 2)?( 0)?
+epl-1.0       | eclipse public               | eclipse public license( version| v)? v?1( 0)?
+epl-1.0       | epl                          | epl( ?v(ersion)?)? ?1( 0)?
+epl-2.0       | eclipse public               | eclipse public license( version| v)? v?2( 0)?
+epl-2.0       | epl                          | epl( ?v(ersion)?)? ?2( 0)?
+eupl-1.2      | european union public        | european union public licen[cs]e( version| v)?( v?1)?( 2)?
+eupl-1.2      | eupl                         | eupl( ?v(ersion)?)? ?1 2
+gfdl-1.3      | free documentation           | (gnu )?free documentation license( version)?( 1)?( [1-3])?
+gfdl-1.3      | gfdl                         | gfdl( ?v(ersion)?)? ?1( [1-3])?
+gpl-2.0       | gpl                          | (gnu )?gpl( ?v(ersion)?)? ?2( 0)?
+gpl-2.0       | general public license       | (gnu )?general public license( version| v)? v?2( 0)?
+gpl-3.0       | gpl                          | (gnu )?gpl( ?v(ersion)?)? ?3( 0)?
+gpl-3.0       | general public license       | (gnu )?general public license( version| v)? v?3( 0)?
+isc           | isc licen                    | isc licen[cs]e
+lgpl-2.1      | lesser general               | (gnu )?lesser general public license( version| v)? v?2( 1)?
+lgpl-2.1      | lgpl                         | lgpl( ?v(ersion)?)? ?2( 1)?
+lgpl-3.0      | lesser general               | (gnu )?lesser general public license( version| v)? v?3( 0)?
+lgpl-3.0      | lgpl                         | lgpl( ?v(ersion)?)? ?3( 0)?
+lppl-1.3c     | latex project                | latex project public license( version)?( 1)?( 3c?)?
+lppl-1.3c     | lppl                         | lppl( ?v(ersion)?)? ?1 3c?
+mit           | mit licen                    | mit licen[cs]e
+mit           | expat licen                  | expat licen[cs]e
+mpl-1.1       | mozilla public               | mozilla public license( version| v)? v?1( [01])?
+mpl-1.1       | mpl                          | mpl( ?v(ersion)?)? ?1 1
+mpl-2.0       | mozilla public               | mozilla public license( version| v)? v?2( 0)?
+mpl-2.0       | mpl                          | mpl( ?v(ersion)?)? ?2( 0)?
+ms-pl         | microsoft public             | microsoft public license
+ms-rl         | microsoft reciprocal         | microsoft reciprocal license
+ncsa          | university of illinois       | university of illinois( ncsa)? open source license
+odbl-1.0      | database license             | open (data commons open )?database license( version| v)?( v?1)?( 0)?
+odbl-1.0      | odbl                         | odbl( ?v)?( ?1)?( 0)?
+ofl-1.1       | open font                    | (sil )?open font license( version)?( 1)?( 1)?
+ofl-1.1       | ofl                          | ofl( ?v(ersion)?)? ?1 1
+osl-3.0       | open software                | open software license( version| v)?( v?3)?( 0)?
+osl-3.0       | osl                          | osl( ?v(ersion)?)? ?3( 0)?
+postgresql    | postgresql license           | postgresql license
+public-domain | public domain                | (in|to) the public domain
+python-2.0    | python software foundation   | python software foundation license( version)?( 2)?( 0)?
+python-2.0    | psf license                  | psf license( version)?( 2)?( 0)?
+sspl-1.0      | server side public           | server side public license( version)?( 1)?
+sspl-1.0      | sspl                         | sspl( ?v(ersion)?)? ?1( 0)?
+unlicense     | unlicense                    | (the )?unlicense
+upl-1.0       | universal permissive         | universal permissive license( version| v)?( v?1)?( 0)?
+upl-1.0       | upl                          | upl( ?v(ersion)?)? ?1 0
+wtfpl         | wtfpl                        | wtfpl
+zlib          | zlib licen                   | zlib licen[cs]e
+zpl-2.1       | zope public                  | zope public license( version)?( 2)?( 1)?
 """
 
 # Ways to state a license around its name, from the strongest: priority and expression.
@@ -95,6 +114,57 @@ STATEMENTS = (
 )
 TOP_PRIORITY = 4
 
+# Names that are too short to mean a license unless something is said to be under it.
+SHORT_NAMES = {
+    "mit": "mit", "isc": "isc", "zlib": "zlib", "bsd": "bsd", "expat": "mit", "gpl": "gpl", "lgpl": "lgpl", "agpl": "agpl", "mpl": "mpl",
+    "epl": "epl", "ofl": "ofl", "psf": "python-2.0", "apache": "apache", "eupl": "eupl",
+}
+
+# Short names of the SPDX list; those of LICENSES are read as well.
+SPDX_NAMES = """
+0BSD AAL AFL-2.1 AGPL-1.0 APL-1.0 Artistic-1.0-Perl BlueOak-1.0.0 BSD-1-Clause BSD-2-Clause-Patent BSD-3-Clause-Clear BSD-3-Clause-LBNL
+bzip2-1.0.6 CAL-1.0 CC-BY-1.0 CC-BY-2.5 CDDL-1.1 CDLA-Permissive-1.0 CDLA-Permissive-2.0 CDLA-Sharing-1.0 CECILL-2.0 CECILL-B CECILL-C
+CERN-OHL-P-2.0 CERN-OHL-S-2.0 CERN-OHL-W-2.0 curl ECL-1.0 EFL-2.0 EUPL-1.1 FTL GFDL-1.1 GFDL-1.2 GPL-1.0 HPND ICU IJG ImageMagick
+IPL-1.0 JSON LGPL-2.0 Libpng libpng-2.0 libtiff LPPL-1.3a MirOS MIT-0 MPL-1.0 MulanPSL-1.0 MulanPSL-2.0 NAIST-2003 NCSA Nokia ODC-By-1.0
+OFL-1.0 OLDAP-2.8 OpenSSL OSL-2.1 PDDL-1.0 PHP-3.0 PHP-3.01 PSF-2.0 QPL-1.0 Ruby SGI-B-2.0 SISSL Sleepycat TCL Unicode-3.0 Unicode-DFS-2016
+Vim W3C X11 Xnet ZPL-2.0 zlib-acknowledgement
+"""
+
+# Sentences of the licenses themselves: label, keyword and expression.
+_BSD = "redistribution and use in source and binary forms(?: with or without modification)? are permitted"
+_GRANT = "permission to use copy modify and(?: or)? distribute this software(?: and its documentation)? for any purpose with or without fee is hereby granted"
+_FREE = "general public license as published by the free software foundation (?:either )?version"
+SENTENCES = (
+    ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("bsl-1.0", "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("bsd-4-clause", "redistribution and use", _BSD + "(?=.{0,3000} all advertising materials mentioning )"),
+    ("bsd-3-clause", "redistribution and use", _BSD + "(?!.{0,3000} all advertising materials mentioning )(?=.{0,3000} (?:neither the names? of|may not be used to endorse|may be used to endorse) )"),
+    ("bsd-2-clause", "redistribution and use", _BSD + "(?!.{0,3000} (?:all advertising materials mentioning|neither the names? of|may not be used to endorse|may be used to endorse) )"),
+    ("isc", "permission to use copy", _GRANT + " provided that"),
+    ("bsd-0-clause", "permission to use copy", _GRANT + "(?! provided)"),
+    ("apache-2.0", "apache", "apache org licenses license 2 0"),
+    ("gpl-2.0", "general public license", f"(?<!lesser |affero |library ){_FREE} 2"),
+    ("gpl-3.0", "general public license", f"(?<!lesser |affero |library ){_FREE} 3"),
+    ("lgpl-2.1", "lesser general", f"lesser {_FREE} 2 1"),
+    ("lgpl-3.0", "lesser general", f"lesser {_FREE} 3"),
+    ("agpl-3.0", "affero", f"affero {_FREE} 3"),
+    ("zlib", "this software is provided as is", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("unlicense", "this is free and unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "do what the fuck", "do what the fuck you want to public license"),
+    ("cc0-1.0", "to the extent possible under law", "to the extent possible under law .{1,200}? waived all copyright"),
+)
+
+
+SPDX = "spdx license identifier"
+
+
+def stems() -> str:
+    """Expression that finds every text in which a phrase or a rule's keyword occurs."""
+    by_letter: dict[str, set[str]] = {}
+    for words in {*PHRASES, *(rule[2] for rule in signature_rules())}:
+        by_letter.setdefault(words[0], set()).add(words[1:].replace(" ", r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    return r"(?i)(?<![0-9A-Za-z])(?:" + "|".join(f"{first}(?:{'|'.join(sorted(rest))})" for first, rest in sorted(by_letter.items())) + ")"
+
 
 def signature_rules() -> list[tuple[str, int, str, str]]:
     """All rules as ``(label, priority, keyword, expression)``."""
@@ -104,6 +174,15 @@ def signature_rules() -> list[tuple[str, int, str, str]]:
         for priority, statement in STATEMENTS:
             name = names.replace("(", "(?:")
             rules.append((label, priority, keyword, f"(?<= ){statement.format(f'(?:{name})')}(?= )"))
+    for name, label in SHORT_NAMES.items():
+        for lead in ("under", "under the", "under the terms of the"):
+            rules.append((label, 3, f"{lead} {name}", f"(?<= )(?:licen[cs]ed|released|(?:re)?distributed|available|published) {lead} {name}(?= )(?! v?[0-9])"))
+    rules += [(label, 3, keyword, f"(?<= ){sentence}(?= )") for label, keyword, sentence in SENTENCES]
+    # all names in an expression such as "MIT OR Apache-2.0" count, so the match ends before them
+    for label in sorted({line.split("|")[0].strip() for line in LICENSES.strip().splitlines()} | {x.lower() for x in SPDX_NAMES.split()}):
+        name = label.replace("-", " ").replace(".", " ") + ("(?: [1-4] [05])?" if label.startswith("cc-by") and label[-1].isalpha() else "")
+        others = "(?:(?:[0-9a-z]+ ){1,6}?(?:or|and) ){0,4}?"
+        rules.append(("bsd-0-clause" if label == "0bsd" else label, TOP_PRIORITY, SPDX, f"(?<= ){SPDX}(?= {others}{name}(?: only| or later)? (?![0-9] |clause |patent |clear |acknowledgement ))"))
     return rules
 
 
@@ -119,9 +198,8 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     no labels. Rows are independent; other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    # only texts with one of these stems are read word by word
-    stems = "licen[sc]e|rights|cc[^0-9a-z]+by|gpl|cc0|spdx|domain|creative|affero|apache|bsd|cecill|cddl|wtfpl"
-    gated = F.when(text.rlike(f"(?i){stems}"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+    # only texts with one of the keywords are read word by word
+    gated = F.when(text.rlike(stems()), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     read = docs.select(F.col(id_col), F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), gated.alias("_raw")).withColumn(
         "_line", F.when(F.size("_raw") > 0, F.translate(F.concat(F.lit(" "), F.array_join("_raw", " "), F.lit(" ")), upper, lower))

@@ -33,3 +33,17 @@ def test_rules_and_overlaps(make, empty):
     assert [r["labels"] for r in rows] == ["apache-2.0", "gpl,gpl-3.0", "gpl,lgpl-2.1", "mit", "cc-by,cc-by-sa", "", "bsd-3-clause", "public-domain"]
     assert rows[3]["score"] == 1.0 and rows[5]["score"] == 0.0
     assert license_notices(empty).collect() == []
+
+
+def test_short_names_and_license_texts(make):
+    forms = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+    texts = {
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: MPL-2.0": "mpl-2.0",
+        "SPDX-License-Identifier: EPL-2.0": "epl-2.0", "SPDX-License-Identifier: AGPL-3.0-only": "agpl-3.0",
+        "// SPDX-License-Identifier: MIT OR Apache-2.0 */": "apache-2.0,mit", "SPDX-License-Identifier: MIT-0": "mit-0",
+        "Released under MIT": "mit", "Licensed under AGPLv3": "agpl-3.0", "Attribution-ShareAlike 4.0": "cc-by-sa", "komm mit uns": "",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the": "mit",
+        f"{forms} the following conditions are met": "bsd-2-clause",
+        f"{forms} conditions are met. Neither the name of the holder nor": "bsd-3-clause",
+    }
+    assert {r["doc_id"]: r["labels"] for r in license_notices(make(list(texts))).collect()} == dict(enumerate(texts.values(), 1))
