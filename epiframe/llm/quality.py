@@ -1,10 +1,12 @@
 """Quality rules: how far a document strays from ordinary text.
 
 Each document's histogram of character classes and of common words is
-compared with those of every reference language by the Jensen-Shannon
-distance. The references are the histograms summed over all plain documents
-of a language. Texts too short for a histogram to mean anything are judged by
-the base rules alone, which count words and repeated five-word runs.
+compared with references by the Jensen-Shannon distance. The references are
+the histograms summed over all plain documents of a language. A text in a
+language whose common words are known is held against the nearest of those
+languages, any other text against the character classes of its own language.
+Texts without a language, and those too short for a histogram to mean anything,
+are judged by the base rules alone, which count words and repeated five-word runs.
 """
 
 from __future__ import annotations
@@ -157,32 +159,39 @@ def _distance(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
 
 
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Histograms ``(lang, classes, words)`` of each known language, over all rows.
+    """Histograms ``(lang, place, n)`` of each language, over all rows.
 
-    A language is known if it has common words; rows of other languages or
-    of none are left out, and so are texts mostly in capitals or with a mark
-    other than punctuation in every hundred characters.
+    The first places count character classes; the others count common words
+    and are there only for languages that have some in ``COMMON_WORDS``. Rows
+    without a language are left out, and so are texts mostly in capitals or
+    with a mark other than punctuation in every hundred characters.
     """
     common = _common()
-    names = sorted(COMMON_WORDS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(names), CLASSES + len(common) + 1), np.int64)
+        sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            code = np.array([names.index(x) for x in batch.column(0).to_pylist()], np.int64)
+            names, code = np.unique(np.array(batch.column(0).to_pylist(), object), return_inverse=True)
+            worded = np.array([name in COMMON_WORDS for name in names], bool)
+            found = np.zeros((len(names), CLASSES + len(common) + 1), np.int64)
             for texts in slices(batch.column(1)):
                 own = code[texts.first : texts.first + texts.rows]
                 classes = _class_counts(texts)
-                plain = (2 * classes[:, UPPER] < classes[:, LOWER]) & (100 * classes[:, MARK] < classes.sum(1))
-                np.add.at(sums, own[plain], np.hstack((classes, _word_counts(texts, common)))[plain])
-        lang, place = (x.ravel() for x in np.indices(sums.shape))
-        yield pa.RecordBatch.from_arrays([pa.array(np.array(names)[lang]), pa.array(place), pa.array(sums.ravel())], ["lang", "place", "n"])
-
-    known = docs.where(F.col(lang_col).isin(names)).select(lang_col, F.col(text_col).cast("binary"))
+                other_script = ~worded[own] & (classes[:, OTHER] > classes[:, UPPER] + classes[:, LOWER])
+                plain = ((2 * classes[:, UPPER] < classes[:, LOWER]) | other_script) & (100 * classes[:, MARK] < classes.sum(1))
+                np.add.at(found, own[plain], np.hstack((classes, _word_counts(texts, common)))[plain])
+            found[~worded, CLASSES:] = 0
+            for name, counts in zip(names, found, strict=True):
+                sums[name] = sums.get(name, 0) + counts
+        for name, counts in sums.items():
+            place = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(place), pa.string()), pa.array(place), pa.array(counts[place])], ["lang", "place", "n"])
+
+    known = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).cast("string"), F.col(text_col).cast("binary"))
     return known.mapInArrow(count, "lang string, place long, n long").groupBy("lang", "place").agg(F.sum("n").alias("n"))
 
 
-def quality(docs: DataFrame, references: DataFrame | None = None, text_col: str = "text", rules: QualityRules = QualityRules()) -> DataFrame:
+def quality(docs: DataFrame, references: DataFrame | None = None, text_col: str = "text", rules: QualityRules = QualityRules(), lang_col: str = "lang") -> DataFrame:
     """Count and judge every document.
 
     Returns the columns of ``docs`` and ``n_words``, ``word_chars``,
@@ -191,33 +200,39 @@ def quality(docs: DataFrame, references: DataFrame | None = None, text_col: str
     names are replaced. ``references`` comes from
     :func:`language_references` and is made from ``docs`` if not given. A
     NULL or empty text has counts of 0, fails the base rules and goes; a
-    distance is NULL where the text is too short to judge by it or no
-    language is known.
+    distance is NULL where the text is too short to judge by it or its
+    language has no reference; the one of words also where no common words of
+    the language are known.
     """
     common = _common()
     width = CLASSES + len(common) + 1
-    rows = (language_references(docs, text_col) if references is None else references).collect()  # a fixed number of counts
+    rows = (language_references(docs, text_col, lang_col) if references is None else references).collect()  # a fixed number of counts for each language
     known = {r["lang"]: np.zeros(width) for r in rows if r["n"]}
     for r in rows:
         if r["n"]:
             known[r["lang"]][r["place"]] = r["n"]
-    table = np.array([known[k] for k in sorted(known)]).reshape(-1, width)
+    table = np.array([known[k] for k in sorted(known) if k in COMMON_WORDS]).reshape(-1, width)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     added = [*counts, "base_failed", "class_distance", "word_distance", "kept"]
     plain = docs.drop(*added)
     names = [*plain.columns, *added]
-    place = names.index(text_col)
+    place, lang_place = names.index(text_col), names.index(lang_col)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            langs = np.array([x if x in known else "" for x in batch.column(lang_place).to_pylist()], object)
             for texts in slices(batch.column(place)):
                 base = _base_counts(texts)
                 n = base["n_words"]
                 failed = (n < rules.min_words) | (100 * base["n_repeat_words"] > rules.max_repeat_percent * n)
                 classes, words = _class_counts(texts), _word_counts(texts, common)
-                short = (classes.sum(1) < rules.min_chars) | (len(table) == 0)
-                few = (words.sum(1) < rules.min_text_words) | (len(table) == 0)
+                lang = langs[texts.first : texts.first + texts.rows]
+                worded = np.array([x in COMMON_WORDS for x in lang], bool)
+                short = (classes.sum(1) < rules.min_chars) | (lang == "")
+                few = (words.sum(1) < rules.min_text_words) | ~worded
                 strange = _distance(classes, table[:, :CLASSES])
+                for name in set(lang[~worded]) - {""}:
+                    strange[lang == name] = _distance(classes[lang == name], known[name][None, :CLASSES])
                 foreign = _distance(words, table[:, CLASSES:])
                 kept = ~failed & (short | (strange <= rules.max_class_distance)) & (few | (foreign <= rules.max_word_distance))
                 yield pa.RecordBatch.from_arrays(
@@ -234,4 +249,4 @@ def quality(docs: DataFrame, references: DataFrame | None = None, text_col: str
 def run_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and verdict of every one of ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
-    return quality(docs.select("doc_id", "text"), language_references(docs)).drop("text")
+    return quality(docs.select("doc_id", "text", "lang"), language_references(docs)).drop("text", "lang")

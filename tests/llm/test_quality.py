@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from epiframe.llm.quality import language_references, quality
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -47,6 +49,17 @@ def test_strange_texts_go_and_ordinary_ones_stay(documents, make):
     assert {r["doc_id"] for r in rows if r["kept"]} == set(range(1, 11))
 
 
+def test_other_scripts_stay(documents, make):
+    pick = random.Random(3)
+    text = lambda letters: " ".join("".join(pick.choices(letters, k=pick.randrange(2, 9))) for _ in range(150)) + "."
+    foreign = make([text("абвгдежзиклмнопрст") for _ in range(5)] + [text("αβγδεζηθικλμνξοπρσ") for _ in range(5)])
+    foreign = foreign.withColumn("lang", F.when(F.col("doc_id") <= 5, "ru").otherwise("el"))
+    both = documents.select("text", "lang").unionByName(foreign.select("text", "lang"))
+    rows = quality(foreign, language_references(both)).collect()
+    assert len(rows) == 10 and all(r["kept"] and r["class_distance"] < 0.1 and r["word_distance"] is None for r in rows)
+    assert all(r["kept"] for r in quality(foreign.withColumn("lang", F.lit(None).cast("string")), language_references(both)).collect())
+
+
 def test_no_references(empty, make):
     assert quality(empty).collect() == []
     text = " ".join(f"word{i}" for i in range(300))
