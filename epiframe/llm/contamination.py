@@ -1,7 +1,9 @@
 """Test items that leaked into training documents.
 
 The test items form an inverted index with BM25 weights. Its terms are pairs
-of neighbouring words, which tell texts apart better than single words. Every
+of neighbouring words, which tell texts apart better than single words; only an
+item of one word has that word as its term. In scripts without spaces every
+character counts as a word. Every
 passage of every document is a query; block-max WAND finds all items above the
 threshold without scoring the rest. A hit counts as a leak if the passage holds
 enough of both the item's question and its answer.
@@ -29,6 +31,16 @@ _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
+# Characters of scripts without spaces, and punctuation beyond ASCII.
+_UNSPACED = (
+    (0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FA), (0x30FC, 0x30FF), (0x31F0, 0x31FF),
+    (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF),
+)
+_MARKS = (
+    (0x2000, 0x200A), (0x2010, 0x2029), (0x202F, 0x205F), (0x3000, 0x3004), (0x3008, 0x3020), (0x3030, 0x3030), (0x30FB, 0x30FB),
+    (0xFE30, 0xFE4F), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65),
+)
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -43,24 +55,62 @@ class LeakRules:
     index_bytes: int = 1 << 25
 
 
-def _pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes of neighbouring words, their texts, and their places in those.
+def _within(points: np.ndarray, ranges: tuple[tuple[int, int], ...]) -> np.ndarray:
+    return np.logical_or.reduce([(points >= low) & (points <= high) for low, high in ranges])
+
+
+def _cut_characters(data: np.ndarray, letter: np.ndarray) -> np.ndarray:
+    """Clear ``letter`` at punctuation beyond ASCII; returns where characters that are words begin and end."""
+    lead = np.flatnonzero(data >= 0xE0)
+    if not len(lead):
+        return lead
+    size = np.where(data[lead] >= 0xF0, 4, 3)
+    lead, size = lead[lead + size <= len(data)], size[lead + size <= len(data)]
+    tail = lambda i: data[lead + i].astype(np.int64) & 63
+    points = np.where(size == 3, (data[lead].astype(np.int64) & 15) << 12 | tail(1) << 6 | tail(2), (data[lead].astype(np.int64) & 7) << 18 | tail(1) << 12)
+    marks = _within(points, _MARKS)
+    for i in range(3):
+        letter[lead[marks] + i] = False
+    alone = _within(points, _UNSPACED)
+    return np.concatenate((lead[alone], (lead + size)[alone]))
+
+
+def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of words, their texts, and their places in those.
 
-    Words are runs of letters and digits without case, so marks do not matter.
+    Words are runs of letters and digits without case, so marks do not matter,
+    and single characters in scripts without spaces.
     """
     letter = _LETTER[texts.data]
+    characters = _cut_characters(texts.data, letter)
     edge = np.diff(letter.astype(np.int8), prepend=0, append=0)
     starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-    cuts = texts.offsets[1:-1]
+    cuts = np.concatenate((texts.offsets[1:-1], characters))
     cuts = np.unique(cuts[(cuts > 0) & (cuts < len(letter))])
     cuts = cuts[letter[cuts] & letter[cuts - 1]]
     starts, ends = np.sort(np.concatenate((starts, cuts))), np.sort(np.concatenate((ends, cuts)))
     words = span_hashes(texts.data, starts, ends, True)
     first = np.searchsorted(starts, texts.offsets)
     doc = np.repeat(np.arange(texts.rows), np.diff(first))
-    place = np.arange(len(words)) - first[:-1][doc]
+    return words, doc, np.arange(len(words)) - first[:-1][doc]
+
+
+def _pairs(texts: Texts, single: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of neighbouring words, their texts, and their places in those.
+
+    The words in ``single`` have codes of their own besides; without it, the
+    only word of a text has.
+    """
+    words, doc, place = _words(texts)
     same = np.flatnonzero(doc[1:] == doc[:-1])
-    return mix(words[same] * _PAIR + words[same + 1]), doc[same], place[same]
+    code = mix(words[same] * _PAIR + words[same + 1])
+    own = mix(words ^ _PAIR)
+    alone = np.flatnonzero(np.bincount(doc, minlength=texts.rows)[doc] == 1 if single is None else np.isin(own, single))
+    if not len(alone):
+        return code, doc[same], place[same]
+    at = np.concatenate((same, alone))
+    order = np.argsort(at, kind="stable")
+    return np.concatenate((code, own[alone]))[order], doc[at][order], place[at][order]
 
 
 class ItemIndex:
@@ -68,13 +118,16 @@ class ItemIndex:
 
     def __init__(self, ids: list, texts: list[str], rules: LeakRules):
         self.ids, self.rules = ids, rules
-        codes, owner, place = [], [], []
+        codes, owner, place, single = [], [], [], []
         for part in slices(pa.array(texts, pa.string())):
             c, d, p = _pairs(part)
             codes.append(c)
             owner.append(d + part.first)
             place.append(p)
+            words, d, _ = _words(part)
+            single.append(mix(words[np.bincount(d, minlength=part.rows)[d] == 1] ^ _PAIR))
         code, item, at = (np.concatenate(x) for x in (codes, owner, place))
+        self.single = np.unique(np.concatenate(single))
         self.passage = int(at.max(initial=0)) + 2  # words of the longest item
         self.terms, term = np.unique(code, return_inverse=True)
         key, n = np.unique(term * len(ids) + item, return_counts=True)
@@ -95,9 +148,9 @@ class ItemIndex:
     @staticmethod
     def _question_words(text: str) -> int:
         """Words up to the last question mark, or half of them if nothing follows one."""
-        count = lambda s: sum(_pairs(t)[2].max(initial=-1) + 2 for t in slices(pa.array([s])))
-        question, mark, answer = text.rpartition("?")
-        return count(question) if mark and len(answer.split()) > 1 else count(text) // 2
+        count = lambda s: sum(max(len(_words(t)[0]), 1) for t in slices(pa.array([s])))
+        question, mark, answer = text.replace("\uff1f", "?").rpartition("?")
+        return count(question) if mark and count(answer) > 1 else count(text) // 2
 
     def search(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """All items whose score over the distinct ``terms`` reaches the threshold."""
@@ -144,7 +197,7 @@ class ItemIndex:
 
     def leaks(self, texts: Texts) -> dict[int, dict[int, tuple[float, float, float]]]:
         """By text and item: score, and shares of question and answer found."""
-        code, doc, place = _pairs(texts)
+        code, doc, place = _pairs(texts, self.single)
         if not len(self.terms) or not len(code):
             return {}
         spot = np.minimum(np.searchsorted(self.terms, code), len(self.terms) - 1)
@@ -181,8 +234,9 @@ def find_leaks(
     Returns the rows and columns of ``docs`` and ``leaks``, an array of
     ``(item, score, question_overlap, answer_overlap)``, empty for a clean
     document and for one without text; a column of that name is replaced.
-    Equal rows of ``items`` count once. An item that is NULL or has fewer
-    than two words is never found. Items are indexed in blocks of a bounded
+    Equal rows of ``items`` count once. An item that is NULL or has no
+    words is never found; one of a single word is found wherever that word
+    occurs. Items are indexed in blocks of a bounded
     size, each with its own term weights, and every block is held against all
     documents.
     """

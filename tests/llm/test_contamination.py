@@ -33,6 +33,14 @@ def test_planted_items(spark, make):
         assert found(find_leaks(docs, table, rules=LeakRules(index_bytes=size))) == {(i + 1, i) for i in range(40)}
 
 
+def test_items_without_spaces_or_of_one_word(spark, make):
+    pick = random.Random(5)
+    signs = lambda n: "".join(chr(pick.randrange(0x4E00, 0x5200)) for _ in range(n))
+    items = [(i, f"{signs(14)}\uff1f{signs(8)}\u3002") for i in range(10)] + [(50, "Zyzzyva")]
+    docs = make([f"{signs(200)}\uff0c{text}{signs(90)}" for _, text in items[:10]] + [signs(300), "here a zyzzyva, there none", "no zyzzyvas"])
+    assert found(find_leaks(docs, spark.createDataFrame(items, ITEMS))) == {(i + 1, i) for i in range(10)} | {(12, 50)}
+
+
 def test_search_equals_scoring_every_item():
     texts = [f"{words(i % 7, 6)} {words(i, 6)}? {words(i % 5, 4)} {words(50 + i, 4)}" for i in range(300)]
     index = ItemIndex(list(range(300)), texts, LeakRules(min_score=0.2))
