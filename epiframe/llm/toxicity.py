@@ -147,11 +147,17 @@ def _with_evidence(docs: DataFrame, model: ToxicityModel, keep: list[str], text_
     return rows.mapInArrow(look, f"{fields}, whole double, worst double")
 
 
+def _sample(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` of the rows, or all if there are fewer, chosen by a hash of their ids."""
+    share = size / max(rows.count(), 1)
+    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(F.lit(11), F.coalesce(F.col("doc_id"), F.lit(0))), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
 def fit_toxicity(labelled: DataFrame, calibration_rows: int = 20_000) -> ToxicityModel:
     """Fit on ``labelled(doc_id, text, label)`` with labels 0 and 1.
 
     The models count every row but a quarter, of which the logistic curve is
-    fitted on ``calibration_rows`` at most. The number of runs that can come
+    fitted on about ``calibration_rows`` at most, whatever order the rows are in. The number of runs that can come
     back from the tables is fixed by the alphabet. With few
     rows the curve stays close to its usual weights.
     """
@@ -160,7 +166,7 @@ def fit_toxicity(labelled: DataFrame, calibration_rows: int = 20_000) -> Toxicit
     run, counts = found["run"].to_numpy(np.int64), [found[c].to_numpy(np.int64) for c in ("n0", "n1")]
     ratios, unseen = _ratios(run, counts)
     model = ToxicityModel(run, ratios.astype(np.float16), unseen.astype(np.float32), (0.0, 0.0, 0.0))
-    sample = _with_evidence(labelled.where(fold), model, ["label"], "text").limit(calibration_rows).toPandas()
+    sample = _with_evidence(_sample(labelled.where(fold), calibration_rows), model, ["label"], "text").toPandas()
     x = np.column_stack((np.ones(len(sample)), sample["whole"], sample["worst"])).astype(np.float64)
     y = sample["label"].to_numpy(np.float64)
     scale = np.array([1.0, 10.0, 1.0])

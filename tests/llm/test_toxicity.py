@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from epiframe.llm.toxicity import fit_toxicity, toxicity
@@ -31,3 +32,10 @@ def test_held_out_documents(spark, data_root, odd, empty):
 def test_no_labelled_rows(empty, make):
     model = fit_toxicity(empty.select("doc_id", "text", F.lit(0).alias("label")))
     assert all(r["predicted"] == 0 for r in toxicity(make(["any text", None]), model).collect())
+
+
+def test_order_of_rows_does_not_matter(spark):
+    rows = [(i, f"{'awful nasty' if i % 4 == 0 else 'calm friendly'} words number {i}", int(i % 4 == 0)) for i in range(1200)]
+    fit = lambda key: fit_toxicity(spark.createDataFrame(sorted(rows, key=key), "doc_id long, text string, label int").coalesce(1), calibration_rows=60)
+    toxic_first, toxic_last = fit(lambda r: -r[2]), fit(lambda r: r[2])
+    assert toxic_first.weights == pytest.approx(toxic_last.weights, rel=1e-6)
