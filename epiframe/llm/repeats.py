@@ -5,9 +5,9 @@ says: each 100-byte window goes with its smallest 16-byte gram, and the windows
 around one gram form a piece. Equal windows lie in pieces of equal grams.
 Grams that occur once are dropped at once; equal pieces are folded into the
 first of them. The different pieces around the same gram are brought together
-in blocks, each indexed by a run-compressed Burrows-Wheeler transform with
-samples at the ends of its runs, and matching statistics streamed through it
-tell which windows have an earlier match.
+in blocks. Sorting the windows of a block tells which have an earlier match; the
+runs of its Burrows-Wheeler transform keep that answer at their ends. A gram
+with very many pieces is split, and its windows are matched by their hashes.
 """
 
 from __future__ import annotations
