@@ -118,7 +118,7 @@ TOP_PRIORITY = 4
 SHORT_NAMES = {
     "mit": "mit", "isc": "isc", "zlib": "zlib", "bsd": "bsd", "expat": "mit", "gpl": "gpl", "lgpl": "lgpl", "agpl": "agpl", "mpl": "mpl",
     "epl": "epl", "ofl": "ofl", "psf": "python-2.0", "apache": "apache", "eupl": "eupl",
-}
+}
 
 # Short names of the SPDX list; those of LICENSES are read as well.
 SPDX_NAMES = """

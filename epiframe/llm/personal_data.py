@@ -137,7 +137,7 @@ def further_spans(text: Column) -> Column:
         after("name", NAME, NAME_LEAD), _spans(text, "address", ADDRESS, text.rlike(ADDRESS), every),
         _spans(text, "account", IBAN, text.rlike(IBAN), _iban), after("account", ACCOUNT, ACCOUNT_LEAD),
         _spans(text, "identity", IDENTITY, text.rlike(IDENTITY), every),
-    )
+    )
 
 
 def _values(text: Column) -> Column:

@@ -45,5 +45,5 @@ def test_short_names_and_license_texts(make):
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the": "mit",
         f"{forms} the following conditions are met": "bsd-2-clause",
         f"{forms} conditions are met. Neither the name of the holder nor": "bsd-3-clause",
-    }
+    }
     assert {r["doc_id"]: r["labels"] for r in license_notices(make(list(texts))).collect()} == dict(enumerate(texts.values(), 1))
