@@ -1,16 +1,18 @@
 """Phrases whose words stand together more often than chance would have it.
 
-Phrases are counted by partitioning. The collection is read in shards. A
-phrase that occurs ``support`` times in all occurs, in at least one shard, as
-often as that shard's share of all bytes asks for. So the phrases that are frequent in some shard,
-by a support lowered to its share, include every phrase sought, and a second
-reading counts these exactly.
-
-The phrases found in the first reading are kept as a bit map of fixed size over
-their hashes. A phrase that shares a bit with one of them is counted as well and
-dropped by its exact count, so the map's size changes the work but never the
-result. Within a shard phrases are told apart by 64-bit hashes, between shards
-by their text.
+Phrases are counted by partitioning. The collection is read in shards, and each
+is searched for all phrases that are frequent in it, by a support ``t`` lowered to
+two thirds of what its share of all bytes asks for. A phrase that a shard does not
+report occurs there ``t - 1`` times at most, which adds up to less than two thirds of
+``support``. So a phrase sought exceeds ``t - 1`` in the shards that report it by
+more than a third of ``support`` in sum, and all phrases that do are candidates.
+A second reading counts the candidates exactly.
+
+The candidates are kept as a bit map of fixed size over their hashes. A phrase
+that shares a bit with one of them is counted as well and dropped by its exact
+count, so the map's size changes the work but never the result. Within a shard
+phrases are told apart by 64-bit hashes, between shards by their text. Once the
+shards are so many that ``t`` is 1, the first reading reports every phrase.
 """
 
 from __future__ import annotations
@@ -51,7 +53,11 @@ class Part:
     ends: np.ndarray
     hashes: np.ndarray  # of word and language
     follows: np.ndarray  # does the next word stand in the same piece?
-    languages: np.ndarray
+    begins: np.ndarray  # of texts
+    languages: list[str]  # of texts
+
+    def languages_at(self, words: np.ndarray) -> list[str]:
+        return [self.languages[i] for i in np.searchsorted(self.begins, self.starts[words], "right") - 1]
 
 
 def _part(texts: list[bytes], languages: list[str]) -> Part:
@@ -59,7 +65,7 @@ def _part(texts: list[bytes], languages: list[str]) -> Part:
     data = _LOWER[np.frombuffer(b"\n".join([*texts, b""]), np.uint8)]
     kinds = _KINDS[data]
     inside = np.concatenate(([False], kinds == 0, [False]))
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1]).astype(np.int32 if len(data) < 1 << 31 else np.int64)
     starts, ends = edges[::2], edges[1::2]
     follows = np.ones(len(starts) + 1, bool)
     follows[np.searchsorted(starts, np.flatnonzero(kinds == 2))] = False  # word after the break
@@ -68,7 +74,7 @@ def _part(texts: list[bytes], languages: list[str]) -> Part:
     salts = np.array([known[name] for name in languages], np.uint64)
     text_of_word = np.searchsorted(begins, starts, "right") - 1
     hashes = mix(span_hashes(data, starts, ends, fold=False) + salts[text_of_word])
-    return Part(data, starts, ends, hashes, follows[1:], np.array(languages, object)[text_of_word])
+    return Part(data, starts, ends, hashes, follows[1:], begins, languages)
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Part, int]]:
@@ -121,48 +127,43 @@ def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, np.diff(np.append(firsts, len(keys)))
 
 
-def _local_bits(parts: list[Part], least: int, longest: int) -> np.ndarray:
-    """Bits of the phrases that occur ``least`` times or more in a shard."""
+def _local_phrases(parts: list[Part], least: int, longest: int) -> Iterator[pa.RecordBatch]:
+    """Hashes of the phrases that occur ``least`` times or more in a shard, and by how many they exceed ``least - 1``."""
     words = np.concatenate([p.hashes for p in parts])
     follows = np.concatenate([p.follows for p in parts])
-    bits, hashes, whole = [], words, np.ones(len(words), bool)
+    parts.clear()
+    hashes, whole = words, np.ones(len(words), bool)
     for length in range(1, longest + 1):
         if length > 1:
             if len(hashes) < 2:
                 break
             hashes = _longer(hashes, words, length)
             whole = whole[:-1] & follows[length - 2 : len(follows) - 1]
-        keys = np.sort(hashes[whole])
+        keys = hashes[whole]
+        keys.sort()
         firsts, counts = _sorted_runs(keys)
-        bits.append(keys[firsts[counts >= least]] >> np.uint64(64 - MAP_BITS))
-    return np.unique(np.concatenate(bits)).astype(np.int64)
-
-
-def _bit_rows(bits: np.ndarray) -> pa.RecordBatch:
-    """Bits as rows of ``(number, map of 32,768 bits)``, in the layout of Spark's bitmap functions."""
-    firsts, _ = _sorted_runs(bits >> GROUP_BITS)
-    maps = []
-    for group in np.split(bits & ((1 << GROUP_BITS) - 1), firsts[1:]) if len(bits) else []:
-        flags = np.zeros(1 << GROUP_BITS, np.uint8)
-        flags[group] = 1
-        maps.append(np.packbits(flags, bitorder="little").tobytes())
-    return pa.RecordBatch.from_arrays([pa.array(bits[firsts] >> GROUP_BITS, pa.int64()), pa.array(maps, pa.binary())], ["number", "bits"])
+        often = counts >= least
+        arrays = [pa.array(keys[firsts[often]].view(np.int64)), pa.array((counts[often] - least + 1).astype(np.int32))]
+        yield pa.RecordBatch.from_arrays(arrays, ["hash", "excess"])
 
 
 def _candidate_map(texts: DataFrame, support: int, longest: int) -> bytes:
-    """A bit map over the hashes of all phrases that are frequent in some shard."""
+    """A bit map over the hashes of all phrases that can be frequent."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts, size in _shards(batches):
-            least = max(1, -(-support * size // total))
-            yield _bit_rows(_local_bits(parts, least, longest))
+            yield from _local_phrases(parts, max(1, -(-2 * support * size // (3 * total))), longest)
 
-    rows = texts.mapInArrow(mine, "number long, bits binary").groupBy("number").agg(F.bitmap_or_agg("bits").alias("bits"))
+    reported = texts.mapInArrow(mine, "hash long, excess int").groupBy("hash").agg(F.sum("excess").alias("excess"))
+    bit = F.shiftrightunsigned("hash", 64 - MAP_BITS)
+    bits = reported.where(3 * F.col("excess") > support).select(
+        F.shiftright(bit, GROUP_BITS).alias("number"), bit.bitwiseAND((1 << GROUP_BITS) - 1).alias("place")
+    )
     found = bytearray(1 << MAP_BITS - 3)
-    for number, bits in rows.toLocalIterator():  # a fixed number of rows at most
+    for number, flags in bits.groupBy("number").agg(F.bitmap_construct_agg("place")).toLocalIterator():  # a fixed number of rows at most
         at = number << GROUP_BITS - 3
-        found[at : at + len(bits)] = bits
+        found[at : at + len(flags)] = flags
     return bytes(found)
 
 
@@ -170,9 +171,9 @@ def _shard_counts(parts: list[Part], candidates: np.ndarray, longest: int) -> It
     """Counts of the candidates in a shard, and under an empty phrase those of all words."""
     words = np.concatenate([p.hashes for p in parts])
     follows = np.concatenate([p.follows for p in parts])
-    languages = np.concatenate([p.languages for p in parts])
-    names, sizes = np.unique(languages.astype(str), return_counts=True)
-    yield _count_rows(names.tolist(), [b""] * len(names), sizes)
+    for part in parts:
+        sizes = np.diff(np.searchsorted(part.starts, np.append(part.begins, len(part.data))))
+        yield _count_rows(part.languages, [b""] * len(sizes), sizes)
     first_word = np.cumsum([0, *(len(p.starts) for p in parts)])
     hashes, likely = words, np.ones(len(words), bool)
     for length in range(1, longest + 1):
@@ -192,12 +193,14 @@ def _shard_counts(parts: list[Part], candidates: np.ndarray, longest: int) -> It
         order = np.argsort(at)  # part by part
         at, counts = at[order], counts[order]
         phrases: list[bytes] = []
+        languages: list[str] = []
         for i, part in enumerate(parts):
             mine = at[np.searchsorted(at, first_word[i]) : np.searchsorted(at, first_word[i + 1])] - first_word[i]
             data = part.data.tobytes()
+            languages += part.languages_at(mine)
             spans = zip(part.starts[mine].tolist(), part.ends[mine + length - 1].tolist())
             phrases += [b" ".join(data[a:b].split()) for a, b in spans]
-        yield _count_rows(languages[at].tolist(), phrases, counts)
+        yield _count_rows(languages, phrases, counts)
 
 
 def _count_rows(languages: list[str], phrases: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
