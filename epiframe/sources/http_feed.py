@@ -1,67 +1,146 @@
-"""Downloading feed URLs on the executors.
+"""Downloading feed addresses on the executors.
 
-Each URL is fetched by one task with a 60-second timeout; any HTTP error
-status or network failure fails the task (and, after Spark's retries,
-the job), so an error page is never read as data. The response text is
-split into lines in the landed-lines layout ``(fetch_id, line_no,
-line)`` and parsed by the distributed CSV reader like any landed file.
+``feed_addresses`` is a Spark data source with one partition for each
+address, so downloads run side by side and a lost task repeats its own address
+only. An answer is read as a stream and handed on line by line, whatever its
+size. An address fails if it answers with an HTTP error, stays silent for longer than the
+time limit or breaks off; its lines are then left out altogether, so neither an error
+page nor half a file is read as data.
 """
 
 from __future__ import annotations
 
-import time
+import json
+import urllib.error
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from http.client import HTTPException
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from epiframe.plans.ingest import panel_file_rows
 from epiframe.sources.publish import materialize
 
 TIMEOUT_SECONDS = 60
-RESPONSE_SCHEMA = (
-    "fetch_id BIGINT, url STRING, fetched_at TIMESTAMP, http_status INT, elapsed_ms BIGINT, body STRING"
-)
-
-
-def _download(batches: Iterator[pd.DataFrame], timeout: float) -> Iterator[pd.DataFrame]:
-    for urls in batches:
-        out = []
-        for fetch_id, url in zip(urls["fetch_id"], urls["url"]):
-            start = time.monotonic()
-            with urllib.request.urlopen(url, timeout=timeout) as resp:
-                status = getattr(resp, "status", None) or 200
-                if status >= 400:
-                    raise OSError(f"HTTP {status} for {url}")
-                body = resp.read().decode("utf-8")
-            out.append((fetch_id, url, pd.Timestamp.now(tz="UTC").tz_localize(None), status,
-                        int((time.monotonic() - start) * 1000), body))
-        yield pd.DataFrame(out, columns=["fetch_id", "url", "fetched_at", "http_status", "elapsed_ms", "body"])
-
-
-def fetch_urls(urls: DataFrame, timeout: float = TIMEOUT_SECONDS) -> DataFrame:
-    """Download every ``(fetch_id, url)``; one response row per URL.
-
-    URLs are spread one per partition so downloads run in parallel tasks.
-    """
-    n = max(1, urls.count())
-    spread = urls.select("fetch_id", "url").repartition(n, "fetch_id")
-    return spread.mapInPandas(lambda it: _download(it, timeout), RESPONSE_SCHEMA)
+CHUNK_BYTES = 1 << 20
+BATCH_LINES = 10_000
+ANSWER_SCHEMA = "fetch_id BIGINT, line_no BIGINT, line STRING, http_status INT, error STRING"
+
+#: Opens an address with a time limit for each silence; gives the HTTP status and the body in chunks.
+Opener = Callable[[str, float], tuple[int, Iterator[bytes]]]
+
+
+def open_url(url: str, timeout: float) -> tuple[int, Iterator[bytes]]:
+    try:
+        answer = urllib.request.urlopen(url, timeout=timeout)
+    except urllib.error.HTTPError as error:
+        return error.code, iter(())
+    return getattr(answer, "status", None) or 200, iter(lambda: answer.read(CHUNK_BYTES), b"")
+
+
+def body_lines(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Lines of a body without their line feeds; a last line needs none."""
+    begun: list[bytes] = []
+    for chunk in chunks:
+        first, *others = chunk.split(b"\n")
+        begun.append(first)
+        if others:
+            yield b"".join(begun)
+            yield from others[:-1]
+            begun = others[-1:]
+    if last := b"".join(begun):
+        yield last
+
+
+class AddressPartition(InputPartition):
+    def __init__(self, fetch_id: int, url: str):
+        self.fetch_id, self.url = fetch_id, url
+
+
+class AddressReader(DataSourceReader):
+    def __init__(self, addresses: list[tuple[int, str]], timeout: float, opener: Opener):
+        self.addresses, self.timeout, self.opener = addresses, timeout, opener
+
+    def partitions(self) -> list[AddressPartition]:
+        return [AddressPartition(*address) for address in self.addresses]
+
+    def read(self, partition: AddressPartition) -> Iterator[pa.RecordBatch]:
+        def rows(first: int, lines: list[str | None], status: int | None, error: str | None = None) -> pa.RecordBatch:
+            n = len(lines)
+            numbers = pa.array(range(first, first + n), pa.int64())
+            columns = [pa.array([partition.fetch_id] * n, pa.int64()), numbers, pa.array(lines, pa.string()),
+                       pa.array([status] * n, pa.int32()), pa.array([error] * n, pa.string())]
+            return pa.RecordBatch.from_arrays(columns, ["fetch_id", "line_no", "line", "http_status", "error"])
 
+        status, first, lines = None, 0, []
+        try:
+            status, chunks = self.opener(partition.url, self.timeout)
+            if status >= 400:
+                yield rows(0, [None], status, f"HTTP status {status}")
+                return
+            for line in body_lines(chunks):
+                lines.append(line.decode("utf-8", "replace"))
+                if len(lines) == BATCH_LINES:
+                    yield rows(first, lines, status)
+                    first, lines = first + len(lines), []
+            yield rows(first, lines, status)
+        except (OSError, HTTPException) as error:  # time limits, refused and broken connections
+            yield rows(0, [None], status, f"{type(error).__name__}: {error}")
 
-def response_lines(responses: DataFrame) -> DataFrame:
-    """Responses in the landed-lines layout, one row per physical line."""
-    text = F.regexp_replace(F.col("body"), r"\n\z", "")
-    return responses.select("fetch_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line")).withColumn(
-        "line_no", F.col("line_no").cast("bigint")
-    )
 
+def feed_source(opener: Opener) -> type[DataSource]:
+    """The data source ``feed_addresses``, reading through ``opener``."""
 
-def fetch_panel_rows(urls: DataFrame, timeout: float = TIMEOUT_SECONDS) -> tuple[DataFrame, DataFrame]:
-    """Download the panel URLs and parse them into raw panel rows;
-    returns ``(rows, rejected files)`` as :func:`panel_file_rows`."""
-    # Written once, so the downloads are not repeated by later actions.
-    responses = materialize(fetch_urls(urls, timeout), "responses")
-    return panel_file_rows(response_lines(responses), responses.drop("body"), url_part=None)
+    class FeedAddresses(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "feed_addresses"
+
+        def schema(self) -> str:
+            return ANSWER_SCHEMA
+
+        def reader(self, schema) -> AddressReader:
+            return AddressReader(json.loads(self.options["addresses"]), float(self.options["timeout"]), opener)
+
+    return FeedAddresses
+
+
+def fetch_lines(addresses: DataFrame, timeout: float = TIMEOUT_SECONDS, opener: Opener = open_url) -> tuple[DataFrame, DataFrame]:
+    """Download every ``(fetch_id, url)``, each id once.
+
+    Returns ``(lines, failures)``: ``(fetch_id, line_no, line)`` of the
+    addresses that answered in full, and ``(fetch_id, http_status, error)`` of
+    the others. The answers are stored first, so nothing is downloaded twice.
+    Only the list of addresses passes through the driver.
+    """
+    spark = addresses.sparkSession
+    wanted = [(r.fetch_id, r.url) for r in addresses.select("fetch_id", "url").collect()]
+    if not wanted:
+        nothing = spark.createDataFrame([], ANSWER_SCHEMA)
+        return nothing.select("fetch_id", "line_no", "line"), nothing.select("fetch_id", "http_status", "error")
+    spark.dataSource.register(feed_source(opener))
+    source = spark.read.format("feed_addresses").option("addresses", json.dumps(wanted)).option("timeout", str(timeout))
+    answers = materialize(source.load(), "answers")
+    failures = answers.where("error IS NOT NULL").select("fetch_id", "http_status", "error")
+    lines = answers.where("error IS NULL").select("fetch_id", "line_no", "line")
+    return lines.join(F.broadcast(failures), "fetch_id", "left_anti"), failures  # a row for an address at most
+
+
+def fetch_panel_rows(addresses: DataFrame, timeout: float = TIMEOUT_SECONDS, opener: Opener = open_url,
+                     strict: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Download panel files and parse each by its own header into raw panel rows.
+
+    Returns ``(rows, failures)``: rows as
+    :func:`epiframe.plans.ingest.panel_file_rows` gives them, and
+    ``(fetch_id, reason)`` of the addresses that failed or whose header names
+    both ``country`` and ``location``. By default an address that failed raises an
+    error; without ``strict`` the others are read. Empty and header-only answers have no rows.
+    """
+    lines, failed = fetch_lines(addresses, timeout, opener)
+    if strict and (first := failed.orderBy("fetch_id").first()):
+        raise OSError(f"{failed.count()} addresses failed, the first of them {first.fetch_id}: {first.error}")
+    rows, rejected = panel_file_rows(lines, addresses, url_part=None)
+    return rows, failed.select("fetch_id", F.col("error").alias("reason")).unionByName(rejected)
