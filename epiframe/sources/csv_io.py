@@ -25,12 +25,14 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as a folder of CSV part files with a header each."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
+    """Write ``df`` as a folder of CSV part files with a header each, in a
+    subfolder for each value of ``partition_by`` when given."""
+    writer = df.write.mode(mode).options(**CSV_OPTIONS)
+    (writer.partitionBy(partition_by) if partition_by else writer).csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str | list[str], schema: T.StructType | str) -> DataFrame:
     """Read CSV written by :func:`write_csv` back with a fixed schema."""
     opts = dict(CSV_OPTIONS)
     # only an unquoted empty field is NULL; a quoted one is an empty string
