@@ -17,16 +17,17 @@ from epiframe.functions.columns import round_half_even
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def describe_by(df: DataFrame, key: str, col: str) -> DataFrame:
+def describe_by(df: DataFrame, key: str | list[str], col: str) -> DataFrame:
     """Per group: count, mean, sample standard deviation (NULL for a single
     value), min, linearly interpolated quartiles and max of ``col``.
 
     The quartiles are exact; Spark keeps each group's distinct values and
     their counts, which for a panel is bounded by the days of the series.
     """
+    keys = [key] if isinstance(key, str) else key
     c = F.col(col)
     q = F.percentile(c, F.array(*[F.lit(x) for x in QUARTILES]))
-    stats = df.where(c.isNotNull()).groupBy(key).agg(
+    stats = df.where(c.isNotNull()).groupBy(*keys).agg(
         F.count(c).alias("count"),
         F.avg(c).alias("mean"),
         F.stddev_samp(c).alias("std"),
@@ -35,7 +36,7 @@ def describe_by(df: DataFrame, key: str, col: str) -> DataFrame:
         F.max(c).alias("max"),
     )
     return stats.select(
-        key, "count", "mean", "std", "min",
+        *keys, "count", "mean", "std", "min",
         F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
         "max",
     )
