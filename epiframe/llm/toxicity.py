@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiframe.llm.storage import stored
 from epiframe.llm.words import Texts, slices
 from epiframe.sources.tables import read_table
 
@@ -30,12 +31,13 @@ FOLDS = 4
 SHARED_WEIGHT = 10  # occurrences that the shared model counts for in every context
 USUAL = (-4.0, 0.0, 3.0)  # logistic weights before any text is seen
 
-# Symbols: letters without case, then blanks, digits, other marks, and bytes beyond ASCII.
+# Symbols: letters without case, then blanks, digits, other marks, and beyond ASCII the
+# first byte of a character as one symbol and its further bytes as letters.
 _SYMBOL = np.full(256, 29, np.int32)
 _SYMBOL[0x41:0x5B] = _SYMBOL[0x61:0x7B] = np.arange(1, 27)
 _SYMBOL[[0x20, *range(0x09, 0x0E)]] = 27
 _SYMBOL[0x30:0x3A] = 28
-_SYMBOL[0x80:0xC0] = 30
+_SYMBOL[0x80:0xC0] = 1 + np.arange(64) % 26
 _SYMBOL[0xC0:] = 31
 
 
@@ -196,5 +198,6 @@ def run_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
     docs = read_table(spark, sf_dir, "documents")
     labels = read_table(spark, sf_dir, "labels").where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").alias("label"))
-    labelled = docs.select("doc_id", "text").where(~held_out).join(labels.where(~held_out), "doc_id")
+    # A merge join at every size, stored because the fit reads it several times: texts move once.
+    labelled = stored(docs.select("doc_id", "text").where(~held_out).join(labels.where(~held_out).hint("merge"), "doc_id"), "labelled")
     return toxicity(docs, fit_toxicity(labelled)).select("doc_id", held_out.alias("held_out"), "score", "predicted")
