@@ -8,8 +8,9 @@ report occurs there ``t - 1`` times at most, which adds up to less than two thir
 more than a third of ``support`` in sum, and all phrases that do are candidates.
 A second reading counts the candidates exactly.
 
-The candidates are kept as a bit map of fixed size over their hashes. A phrase
-that shares a bit with one of them is counted as well and dropped by its exact
+The candidates are kept as a bit map of fixed size over their hashes. Phrases
+that share a bit are reported as one, and a phrase
+that shares a bit with a candidate is counted as well and dropped by its exact
 count, so the map's size changes the work but never the result. Within a shard
 phrases are told apart by 64-bit hashes, between shards by their text. Once the
 shards are so many that ``t`` is 1, the first reading reports every phrase.
@@ -18,6 +19,7 @@ shards are so many that ``t`` is 1, the first reading reports every phrase.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
@@ -128,7 +130,7 @@ def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _local_phrases(parts: list[Part], least: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """Hashes of the phrases that occur ``least`` times or more in a shard, and by how many they exceed ``least - 1``."""
+    """Map bits of the phrases that occur ``least`` times or more in a shard, and by how many they exceed ``least - 1``."""
     words = np.concatenate([p.hashes for p in parts])
     follows = np.concatenate([p.follows for p in parts])
     parts.clear()
@@ -143,8 +145,8 @@ def _local_phrases(parts: list[Part], least: int, longest: int) -> Iterator[pa.R
         keys.sort()
         firsts, counts = _sorted_runs(keys)
         often = counts >= least
-        arrays = [pa.array(keys[firsts[often]].view(np.int64)), pa.array((counts[often] - least + 1).astype(np.int32))]
-        yield pa.RecordBatch.from_arrays(arrays, ["hash", "excess"])
+        bits = (keys[firsts[often]] >> np.uint64(64 - MAP_BITS)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(bits), pa.array((counts[often] - least + 1).astype(np.int32))], ["bit", "excess"])
 
 
 def _candidate_map(texts: DataFrame, support: int, longest: int) -> bytes:
@@ -155,10 +157,9 @@ def _candidate_map(texts: DataFrame, support: int, longest: int) -> bytes:
         for parts, size in _shards(batches):
             yield from _local_phrases(parts, max(1, -(-2 * support * size // (3 * total))), longest)
 
-    reported = texts.mapInArrow(mine, "hash long, excess int").groupBy("hash").agg(F.sum("excess").alias("excess"))
-    bit = F.shiftrightunsigned("hash", 64 - MAP_BITS)
+    reported = texts.mapInArrow(mine, "bit int, excess int").groupBy("bit").agg(F.sum("excess").alias("excess"))
     bits = reported.where(3 * F.col("excess") > support).select(
-        F.shiftright(bit, GROUP_BITS).alias("number"), bit.bitwiseAND((1 << GROUP_BITS) - 1).alias("place")
+        F.shiftright("bit", GROUP_BITS).alias("number"), F.col("bit").bitwiseAND((1 << GROUP_BITS) - 1).cast("long").alias("place")
     )
     found = bytearray(1 << MAP_BITS - 3)
     for number, flags in bits.groupBy("number").agg(F.bitmap_construct_agg("place")).toLocalIterator():  # a fixed number of rows at most
@@ -171,9 +172,12 @@ def _shard_counts(parts: list[Part], candidates: np.ndarray, longest: int) -> It
     """Counts of the candidates in a shard, and under an empty phrase those of all words."""
     words = np.concatenate([p.hashes for p in parts])
     follows = np.concatenate([p.follows for p in parts])
+    totals: Counter[str] = Counter()
     for part in parts:
         sizes = np.diff(np.searchsorted(part.starts, np.append(part.begins, len(part.data))))
-        yield _count_rows(part.languages, [b""] * len(sizes), sizes)
+        for language, size in zip(part.languages, sizes.tolist()):
+            totals[language] += size
+    yield _count_rows(list(totals), [b""] * len(totals), list(totals.values()))
     first_word = np.cumsum([0, *(len(p.starts) for p in parts)])
     hashes, likely = words, np.ones(len(words), bool)
     for length in range(1, longest + 1):
@@ -203,7 +207,7 @@ def _shard_counts(parts: list[Part], candidates: np.ndarray, longest: int) -> It
         yield _count_rows(languages, phrases, counts)
 
 
-def _count_rows(languages: list[str], phrases: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
+def _count_rows(languages: list[str], phrases: list[bytes], counts: np.ndarray | list[int]) -> pa.RecordBatch:
     arrays = [pa.array(languages, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())]
     return pa.RecordBatch.from_arrays(arrays, ["lang", "phrase", "n"])
 
