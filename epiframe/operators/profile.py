@@ -1,14 +1,16 @@
 """Column profiles in long form: (metrica, columna, valor, valor_num).
 
-Every statistic of every column is computed in one aggregate over the
-table and then stacked into rows, so a profile is one scan however wide
-the table is. ``valor`` holds text (a dtype label or a number); the
+Counts, extremes and means of all columns come from one aggregate over the
+table. Distinct values are counted column by column, in two phases and from
+that column alone, so a wide table is never copied once per column. ``valor`` holds text (a dtype label or a number); the
 number itself is also kept in ``valor_num`` so it can be compared
 without parsing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,12 +46,18 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: dtype, nulos (NULL or NaN count), valores_unicos
     (distinct non-missing values); for numeric columns also min, max and
     the mean rounded half-to-even to 2 decimals. Dates are not numeric.
+
+    The table is read once, and each column once more: give a stored table
+    rather than a long computation.
     """
-    aggs, plan = [], []
+    aggs, plan, distinct = [], [], []
     for i, (name, t) in enumerate(df.dtypes):
         label = pandas_dtype(t)
         c = _clean(df, name, t)
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_distinct(c).alias(f"u{i}")]
+        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
+        distinct.append(df.select(c.alias("v")).distinct().agg(F.count("v").alias("u")).select(
+            F.inline(F.array(_row("valores_unicos", name, F.col("u"), F.col("u"))))
+        ))
         numeric = label in NUMERIC_LABELS
         if numeric:
             v = c.cast("double") if t == "boolean" else c
@@ -61,12 +69,11 @@ def profile_columns(df: DataFrame) -> DataFrame:
     for i, name, label, numeric in plan:
         rows.append(_row("dtype", name, F.lit(label)))
         rows.append(_row("nulos", name, F.col(f"n{i}"), F.col(f"n{i}")))
-        rows.append(_row("valores_unicos", name, F.col(f"u{i}"), F.col(f"u{i}")))
         if numeric:
             for metric, alias in (("min", "lo"), ("max", "hi"), ("mean", "m")):
                 v = F.col(f"{alias}{i}").cast("double")
                 rows.append(_row(metric, name, v, v))
-    return stats.select(F.inline(F.array(*rows)))
+    return reduce(DataFrame.unionByName, distinct, stats.select(F.inline(F.array(*rows))))
 
 
 def profile_eda(df: DataFrame, with_values: bool = True) -> DataFrame:

@@ -28,12 +28,12 @@ def _out(spark: SparkSession, label: str) -> str:
 
 
 def run_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    prof = profile_columns(clean_panel(load_reports(spark, data_dir)))
+    prof = profile_columns(materialize(clean_panel(load_reports(spark, data_dir)), "clean-panel"))
     return write_profile(prof, _out(spark, "profile-columns"))
 
 
 def run_profile_columns_all_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    prof = profile_columns(clean_panel(load_reports(spark, data_dir), entities=None))
+    prof = profile_columns(materialize(clean_panel(load_reports(spark, data_dir), entities=None), "clean-panel"))
     return write_profile(prof, _out(spark, "profile-columns-all"))
 
 
