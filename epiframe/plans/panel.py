@@ -30,6 +30,7 @@ from epiframe.operators.windows import (
     rolling_mean_days,
     rolling_sum,
 )
+from epiframe.sources.publish import materialize
 from epiframe.sources.tables import read_table
 
 PANEL_COLUMNS = ("location", "date", "new_cases", "people_vaccinated", "population")
@@ -159,7 +160,8 @@ def run_clean_panel_all_entities(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_clean_panel_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean panel of the default entities with an explicit position."""
-    return with_position(clean_panel(load_reports(spark, data_dir))).orderBy("position")
+    clean = materialize(clean_panel(load_reports(spark, data_dir)), "clean-panel")  # read twice to number it
+    return with_position(clean).orderBy("position")
 
 
 def run_incidence_7d(spark: SparkSession, data_dir: str) -> DataFrame:
