@@ -107,7 +107,7 @@ zpl-2.1       | zope public                  | zope public license( version)?( 2
 
 # Ways to state a license around its name, from the strongest: priority and expression.
 STATEMENTS = (
-    (4, "spdx license identifier {}"),
+    (4, "spdx license identifier(?= {} )"),  # ends before the name, so that no name hides the next ones
     (3, "(?:licen[cs]ed|released|distributed|available|redistributed) under(?: the)?(?: terms of(?: the)?)? {}"),
     (2, "(?:subject to|governed by|see|under)(?: the)?(?: terms of(?: the)?)? {}"),
     (1, "{}"),
@@ -130,16 +130,24 @@ OFL-1.0 OLDAP-2.8 OpenSSL OSL-2.1 PDDL-1.0 PHP-3.0 PHP-3.01 PSF-2.0 QPL-1.0 Ruby
 Vim W3C X11 Xnet ZPL-2.0 zlib-acknowledgement
 """
 
-# Sentences of the licenses themselves: label, keyword and expression.
+
+def _before_next(words: str) -> str:
+    """Everything up to the next place of ``words``, or to the end."""
+    return f"(?:(?!{words}).)*?"
+
+
+# Sentences of the licenses themselves: label, keyword and expression. The clauses of a
+# BSD text are looked for up to the next such text.
+_CLAUSES = _before_next("redistribution and use in source and binary forms")
 _BSD = "redistribution and use in source and binary forms(?: with or without modification)? are permitted"
 _GRANT = "permission to use copy modify and(?: or)? distribute this software(?: and its documentation)? for any purpose with or without fee is hereby granted"
 _FREE = "general public license as published by the free software foundation (?:either )?version"
 SENTENCES = (
     ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("bsl-1.0", "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
-    ("bsd-4-clause", "redistribution and use", _BSD + "(?=.{0,3000} all advertising materials mentioning )"),
-    ("bsd-3-clause", "redistribution and use", _BSD + "(?!.{0,3000} all advertising materials mentioning )(?=.{0,3000} (?:neither the names? of|may not be used to endorse|may be used to endorse) )"),
-    ("bsd-2-clause", "redistribution and use", _BSD + "(?!.{0,3000} (?:all advertising materials mentioning|neither the names? of|may not be used to endorse|may be used to endorse) )"),
+    ("bsd-4-clause", "redistribution and use", _BSD + f"(?={_CLAUSES} all advertising materials mentioning )"),
+    ("bsd-3-clause", "redistribution and use", _BSD + f"(?!{_CLAUSES} all advertising materials mentioning )(?={_CLAUSES} (?:neither the names? of|may not be used to endorse|may be used to endorse) )"),
+    ("bsd-2-clause", "redistribution and use", _BSD + f"(?!{_CLAUSES} (?:all advertising materials mentioning|neither the names? of|may not be used to endorse|may be used to endorse) )"),
     ("isc", "permission to use copy", _GRANT + " provided that"),
     ("bsd-0-clause", "permission to use copy", _GRANT + "(?! provided)"),
     ("apache-2.0", "apache", "apache org licenses license 2 0"),
@@ -151,7 +159,7 @@ SENTENCES = (
     ("zlib", "this software is provided as is", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
     ("unlicense", "this is free and unencumbered", "this is free and unencumbered software released into the public domain"),
     ("wtfpl", "do what the fuck", "do what the fuck you want to public license"),
-    ("cc0-1.0", "to the extent possible under law", "to the extent possible under law .{1,200}? waived all copyright"),
+    ("cc0-1.0", "to the extent possible under law", f"to the extent possible under law{_before_next('to the extent possible under law')} waived all copyright"),
 )
 
 
@@ -178,11 +186,13 @@ def signature_rules() -> list[tuple[str, int, str, str]]:
         for lead in ("under", "under the", "under the terms of the"):
             rules.append((label, 3, f"{lead} {name}", f"(?<= )(?:licen[cs]ed|released|(?:re)?distributed|available|published) {lead} {name}(?= )(?! v?[0-9])"))
     rules += [(label, 3, keyword, f"(?<= ){sentence}(?= )") for label, keyword, sentence in SENTENCES]
-    # all names in an expression such as "MIT OR Apache-2.0" count, so the match ends before them
-    for label in sorted({line.split("|")[0].strip() for line in LICENSES.strip().splitlines()} | {x.lower() for x in SPDX_NAMES.split()}):
-        name = label.replace("-", " ").replace(".", " ") + ("(?: [1-4] [05])?" if label.startswith("cc-by") and label[-1].isalpha() else "")
-        others = "(?:(?:[0-9a-z]+ ){1,6}?(?:or|and) ){0,4}?"
-        rules.append(("bsd-0-clause" if label == "0bsd" else label, TOP_PRIORITY, SPDX, f"(?<= ){SPDX}(?= {others}{name}(?: only| or later)? (?![0-9] |clause |patent |clear |acknowledgement ))"))
+    # all names in an expression such as "MIT OR (Apache-2.0 AND ISC)" count, so the match ends before them
+    names = {label: label.replace("-", " ").replace(".", " ") for label in {line.split("|")[0].strip() for line in LICENSES.strip().splitlines()} | {x.lower() for x in SPDX_NAMES.split()}}
+    version = lambda label: "(?: [1-4] [05])?" if label.startswith("cc-by") and label[-1].isalpha() else ""
+    known = "|".join(sorted(name + version(label) for label, name in names.items()))
+    others = f"(?:(?:{known}|licenseref(?: [0-9a-z]+)+?)(?: only| or later)?(?: with(?: [0-9a-z]+)+? exception(?: [0-9]+)*)? (?:or|and) )*?"
+    for label, name in sorted(names.items()):
+        rules.append(("bsd-0-clause" if label == "0bsd" else label, TOP_PRIORITY, SPDX, f"(?<= ){SPDX}(?= {others}{name}{version(label)}(?: only| or later)? (?![0-9] |clause |patent |clear |acknowledgement ))"))
     return rules
 
 

@@ -47,3 +47,25 @@ def test_short_names_and_license_texts(make):
         f"{forms} conditions are met. Neither the name of the holder nor": "bsd-3-clause",
     }
     assert {r["doc_id"]: r["labels"] for r in license_notices(make(list(texts))).collect()} == dict(enumerate(texts.values(), 1))
+
+
+def test_expressions_of_any_length(make):
+    """Every name in an expression counts, and prose after it does not."""
+    names = ["MIT", "Apache-2.0", "ISC", "MPL-2.0", "Zlib", "BSD-3-Clause", "EPL-2.0", "0BSD", "BSL-1.0", "Ruby"]
+    texts = {
+        "SPDX-License-Identifier: " + " OR ".join(names): "apache-2.0,bsd-0-clause,bsd-3-clause,bsl-1.0,epl-2.0,isc,mit,mpl-2.0,ruby,zlib",
+        "SPDX-License-Identifier: MIT works with Python and Ruby": "mit",
+        "SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) AND (ISC OR LicenseRef-own-terms OR X11)": "gpl-2.0,isc,x11",
+    }
+    assert {r["doc_id"]: r["labels"] for r in license_notices(make(list(texts))).collect()} == dict(enumerate(texts.values(), 1))
+
+
+def test_clauses_far_behind_their_grant(make):
+    forms, far = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that", "some more terms " * 40_000
+    texts = {
+        f"{forms} {far} Neither the name of the holder nor": "bsd-3-clause",
+        f"{forms} {far} all advertising materials mentioning features": "bsd-4-clause",
+        f"{forms} {far}": "bsd-2-clause",
+        f"{forms} this. {forms} that. Neither the name of the holder nor": "bsd-2-clause,bsd-3-clause",
+    }
+    assert {r["doc_id"]: r["labels"] for r in license_notices(make(list(texts))).collect()} == dict(enumerate(texts.values(), 1))
