@@ -58,14 +58,14 @@ def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
         "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {_record_id(page_id, digest)}",
         f"WARC-Date: {ARCHIVED_AT}", f"WARC-Target-URI: {address}", "Content-Type: application/http; msgtype=response",
         f"WARC-Payload-Digest: sha1:{digest}", f"WARC-Block-Digest: sha1:{_digest(block)}", f"Content-Length: {len(block)}",
-    ]
+    ]
     if page_id is not None:
         head.append(f"X-Page-ID: {page_id}")
     if refers_to is not None:
         head += [
             "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
             f"WARC-Refers-To: {_record_id(refers_to, digest)}", f"X-Refers-To-Page-ID: {refers_to}",
-        ]
+        ]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -157,7 +157,7 @@ def write_archive(pages: DataFrame, folder: str, min_shared_bytes: int = 0, file
         marks.union(records).select(part_of("page_id").alias("part"), "page_id", "kind", "url", "payload", "refers_to")
         .repartitionById(parts, "part").sortWithinPartitions("part", "page_id", "kind", "url", F.sha1("payload"))
         .mapInArrow(write, MANIFEST_FIELDS)
-    )
+    )
     manifest.write.parquet(f"{folder}/{MANIFEST}")
     return pages.sparkSession.read.schema(MANIFEST_FIELDS).parquet(f"{folder}/{MANIFEST}")
 
@@ -187,7 +187,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     schema = pa.schema([
         ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload_bytes", pa.int64()),
         ("payload_digest", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary()),
-    ])
+    ])
 
     def parse(record: bytes) -> tuple:
         head, _, rest = record.partition(b"\r\n\r\n")

@@ -227,7 +227,7 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = F.flatten(F.transform(asked, lambda r: F.transform(
         match_spans(line, r["expression"]),
         lambda m: F.struct(r["label"].alias("label"), r["priority"].alias("priority"), m["start"].alias("start"), m["end"].alias("end")),
-    )))
+    )))
 
     def beaten(x: Column, y: Column) -> Column:
         inside = (y["start"] <= x["start"]) & (x["end"] <= y["end"])

@@ -115,7 +115,7 @@ def _signer(spec: NearDuplicates):
                     [batch.column(0).slice(texts.first, texts.rows), pa.array(sizes.astype(np.int64)),
                      pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), pa.ListArray.from_arrays(ends, flat)],
                     ["node", "n_shingles", "set_a", "set_b", "keys"],
-                )
+                )
 
     return sign
 

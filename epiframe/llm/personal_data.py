@@ -113,7 +113,7 @@ def base_spans(text: Column) -> Column:
         _spans(text, "ip", IP, text.rlike(r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"), lambda m: m.rlike(rf"^{PART}(?:\.{PART}){{3}}$")),
         _spans(text, "card", CARD, text.rlike(r"[0-9](?:[\x20-]?[0-9]){13}"), lambda m: length(m).between(14, 19) & F.call_function("luhn_check", _digits(m))),
         _spans(text, "phone", PHONE, F.contains(text, F.lit("+")), lambda m: length(m).between(10, 15)),
-    ))
+    ))
 
 
 def _iban(c: Column) -> Column:
@@ -174,7 +174,7 @@ def _candidates(text: Column) -> Column:
             F.floor(share * 4).cast("int").alias("digits"),
             F.when(word.rlike("^[0-9]+$"), 0).when(word.rlike("^[0-9A-Z]+$"), 1).when(word.rlike("^[0-9a-f]+$"), 2).when(word.rlike("[_-]"), 3).when(word.rlike("^\\p{L}+$"), PLAIN).otherwise(4).alias("letters"),
             (before.rlike(f"(?i){SECRET_WORD}{GIVEN}[\"']?$") & telling & ~word.rlike(r"^[A-Za-z_][A-Za-z0-9_.]*+\(")).alias("given"),
-        )
+        )
 
     joined = F.filter(match_spans(text, F.lit(JOINED)), lambda m: m["match"].rlike("[/+.=]"))
     none = F.array().cast(SPANS)

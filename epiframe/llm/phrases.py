@@ -9,11 +9,11 @@ more than a third of ``support`` in sum, and all phrases that do are candidates.
 A second reading counts the candidates exactly.
 
 The candidates are kept as a bit map of fixed size over their hashes. Phrases
-that share a bit are reported as one, and a phrase
-that shares a bit with a candidate is counted as well and dropped by its exact
-count, so the map's size changes the work but never the result. Within a shard
-phrases are told apart by 64-bit hashes, between shards by their text. Once the
-shards are so many that ``t`` is 1, the first reading reports every phrase.
+that share a bit are reported as one, and a phrase that shares a bit with a
+candidate is counted as well and dropped by its exact count, so the map's size
+changes the work but never the result. Within a shard phrases are told apart by
+64-bit hashes, between shards by their text. Once the shards are so many that
+``t`` is 1, the first reading reports every phrase.
 """
 
 from __future__ import annotations

@@ -239,7 +239,7 @@ def quality(docs: DataFrame, references: DataFrame | None = None, text_col: str
                     [*batch.slice(texts.first, texts.rows).columns, *(pa.array(base[c]) for c in counts), pa.array(failed),
                      pa.array(strange, mask=short), pa.array(foreign, mask=few), pa.array(kept)],
                     names,
-                )
+                )
 
     kinds = [LongType()] * 5 + [BooleanType(), DoubleType(), DoubleType(), BooleanType()]
     new = [StructField(name, kind) for name, kind in zip(added, kinds, strict=True)]

@@ -78,7 +78,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (gram.view(np.int64), piece.view(np.int64), doc[texts.first + row], tag[texts.first + row], span)],
                     ["gram", "piece", "doc", "tag", "span"],
-                )
+                )
 
 
 class RunIndex:
@@ -240,7 +240,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         fetched.where("text IS NOT NULL").distinct()
         .repartition("gram").sortWithinPartitions("gram", "doc", "tag", "span")
         .mapInArrow(_match, "doc long, tag long, span long")
-    )
+    )
     earliest = fetched.where("text IS NULL").groupBy("gram").agg(F.min(place).alias("place")).select("place.*")
     split = compared.where("split")
 

@@ -82,7 +82,7 @@ def near_words(words: DataFrame, ratio: int = 5) -> DataFrame:
         F.count("*").over(group).alias("all"), F.count("letter").over(group).alias("edited"),
         F.count_if(again).over(group).alias("repeats"),
         F.first(entry).over(ranked).alias("best"), F.nth_value(entry, 2).over(ranked).alias("second"),
-    )
+    )
     others = F.when(F.col("letter").isNull(), F.col("edited") - F.col("repeats")).otherwise(
         F.col("edited") - 1 + F.when(F.col("again"), 0).otherwise(F.col("all") - F.col("edited"))
     )

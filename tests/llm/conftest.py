@@ -43,7 +43,7 @@ def odd(spark):
         (None, "a row without an id that has words", "en", "web", 1), (1, None, None, None, None), (2, "", "en", None, 0),
         (3, " \n\t ", "xx", "", 4), (4, "same row twice", "en", "web", 14), (4, "same row twice", "en", "web", 14),
         (5, "word " * 200_000, "en", "web", 1_000_000), (6, "é\U0001f600 中文 x", "fr", "web", 6),
-    ]
+    ]
     return spark.createDataFrame(rows, SCHEMA)
 
 

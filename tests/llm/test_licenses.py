@@ -28,7 +28,7 @@ def test_rules_and_overlaps(make, empty):
         "Licensed under the Apache License, Version 2.0 (the License)", "under the terms of the GNU General Public License v3.0.",
         "GNU Lesser General Public License version 2.1", "SPDX-License-Identifier: MIT License", "This is CC BY-SA 4.0 text",
         "apache is a people and the public was there", "BSD 3-Clause", "dedicated to the public domain",
-    ]
+    ]
     rows = license_notices(make(texts)).orderBy("doc_id").collect()
     assert [r["labels"] for r in rows] == ["apache-2.0", "gpl,gpl-3.0", "gpl,lgpl-2.1", "mit", "cc-by,cc-by-sa", "", "bsd-3-clause", "public-domain"]
     assert rows[3]["score"] == 1.0 and rows[5]["score"] == 0.0

@@ -59,7 +59,7 @@ def test_generated_documents(documents, texts, vocabulary, ids_of):
 def test_odd_words_have_the_ids_of_the_library(vocabulary, ids_of):
     words = WordIds(vocabulary)
     for text in ["a\tb  c\x1cd don't ABC'S É×÷ß '", "<|endoftext|>x <|ENDOFTEXT|> a<|startoftext|>", "中文。 Σας ΑΣ é ́x",
-                 "\r\n\x85\xa0x  y", "x" * 100, "ÀÉ'LL 12³ ½ I'm", "\U0001f600\U0001f600 ok", "don 't", "'s's"]:
+                 "\r\n\x85\xa0x  y", "x" * 100, "ÀÉ'LL 12³ ½ I'm", "\U0001f600\U0001f600 ok", "don 't", "'s's"]:
         assert np.frombuffer(words.ids(text), "<u4").tolist() == ids_of(text)[:-1], text
 
 

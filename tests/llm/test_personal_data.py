@@ -45,7 +45,7 @@ HARD = [
     "\U0001f600 mail a.b@c.d.e.f, x@y@z.com a@b.c@d.e and @@a@b", "1.2.3.4 999.1.1.1.1 1.2.3.4.5.6.7.8 01.002.0003.4 256.1.1.1",
     "4111 1111 1111 1111 4111-1111-1111-1112 0000000000000000000000", "+1 (555) 010-9999 +12 +1234567890123456 ++4420 7946 0958.",
     "a@" * 500 + "b.c", "1." * 500, "+1 (" * 300 + "5", "a" * 100_000 + "@", "9" * 100_000, "x@y.z" * 400, None, "", "4242424242424242+15550109999",
-]
+]
 
 
 def test_fixed_kinds(documents, make, odd, clashing):

@@ -45,7 +45,7 @@ def test_generated_documents(documents, texts):
 def test_doubled_letters_ties_and_chains(make):
     """Words made up for the test: runs of one letter, equal counts, and forms that have forms."""
     counts = {"aaaaaa": 5, "aaaaaaa": 30, "aaaaaaaa": 200, "aaabaaa": 5, "letter": 130, "leter": 900, "lettter": 5, "lettres": 26,
-              "lettre": 26, "lettra": 5, "lettro": 5, "élevée": 40, "éleveé": 7, "elevée": 8, "Élevée": 5}
+              "lettre": 26, "lettra": 5, "lettro": 5, "élevée": 40, "éleveé": 7, "elevée": 8, "Élevée": 5}
     docs = make([" ".join([w] * n) for w, n in counts.items()])
     got = {r.word: r for r in spelling_groups(docs).collect()}
     frequent = {w: n for w, n in counts.items() if len(w) >= 6}
