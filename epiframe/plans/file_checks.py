@@ -32,7 +32,7 @@ def check_files(lines: DataFrame, fetches: DataFrame) -> DataFrame:
     sums = rows.groupBy("fetch_id").agg(
         F.count("*").alias("lines"), (F.max("line_no") + 1 - F.count("*")).alias("missing_lines"),
         (F.sum(quote_count(F.col("line"))) % 2 == 1).alias("unbalanced_quotes"),
-    )
+    )
     files = materialize(fetches.select("fetch_id").join(sums, "fetch_id", "left").fillna(0).fillna(False), "file-sums")
     whole = files.where("lines > 0 AND missing_lines = 0 AND NOT unbalanced_quotes").select("fetch_id")
 
@@ -47,7 +47,7 @@ def check_files(lines: DataFrame, fetches: DataFrame) -> DataFrame:
     counts = data.join(broadcast_bounded(headers, n, ID_BYTES), "fetch_id").groupBy("fetch_id").agg(
         F.count("*").alias("records"), F.count_if(F.col("fields") < F.col("width")).alias("short_records"),
         F.count_if(F.col("fields") > F.col("width")).alias("long_records"),
-    )
+    )
     checked = files.join(headers, "fetch_id", "left").join(counts, "fetch_id", "left")
     count = lambda c: F.when(F.col("width").isNotNull(), F.coalesce(c, F.lit(0))).alias(c)
     return checked.select("fetch_id", "lines", "missing_lines", "unbalanced_quotes", count("records"), count("short_records"),

@@ -40,7 +40,7 @@ def vaccination_coverage(clean: DataFrame) -> DataFrame:
     carried = clean.where("date IS NOT NULL").select(
         "location", "date", F.last(published, ignorenulls=True).over(so_far).alias("published"),
         F.last(_people(), ignorenulls=True).over(so_far).alias("people"),
-    )
+    )
     total = F.col("published.total")
     return carried.select("location", "date", total.alias("people_vaccinated"), F.col("published.date").alias("as_of_date"),
                           (100 * total / F.col("people")).alias("coverage_pct"))

@@ -72,7 +72,7 @@ class AddressReader(DataSourceReader):
             n = len(lines)
             numbers = pa.array(range(first, first + n), pa.int64())
             columns = [pa.array([partition.fetch_id] * n, pa.int64()), numbers, pa.array(lines, pa.string()),
-                       pa.array([status] * n, pa.int32()), pa.array([error] * n, pa.string())]
+                       pa.array([status] * n, pa.int32()), pa.array([error] * n, pa.string())]
             return pa.RecordBatch.from_arrays(columns, ["fetch_id", "line_no", "line", "http_status", "error"])
 
         status, first, lines = None, 0, []

@@ -40,7 +40,7 @@ def test_generated_files(spark, data_root, folder):
     for fetch_id, number, line in duck(path).execute("SELECT fetch_id, line_no, line FROM feed_lines").fetchall():
         lines.setdefault(fetch_id, []).append((number, line))
     wanted = duck(path).execute(
-        "SELECT fetch_id FROM fetches WHERE http_status = 200 AND (contains(url, '/exports/panel-') OR contains(url, '/snapshots/excess-'))").fetchall()
+        "SELECT fetch_id FROM fetches WHERE http_status = 200 AND (contains(url, '/exports/panel-') OR contains(url, '/snapshots/excess-'))").fetchall()
     ok, message = rows_match(run_validate_feed_files(spark, path).collect(), [plain_check(i, lines.get(i, [])) for (i,) in wanted])
     assert ok, message
 

@@ -56,7 +56,7 @@ def test_only_whole_answers_are_read(addresses, opener):
     found = [tuple(r) for r in rows.collect()]
     assert sorted(r for r in found if r[0] != 6) == [
         (0, 1, "Bo, X\ny", dt.date(2021, 1, 2), float("inf"), None, 100.0), (0, 2, "Ar", None, None, None, 7.0)
-    ]
+    ]
     assert sum(r[0] == 6 for r in found) == 25_000
     reasons = {r.fetch_id: r.reason for r in failures.collect()}
     assert reasons.keys() == {1, 2, 5, 7, 8}

@@ -24,7 +24,7 @@ def dirty(spark):
         (3, "Ecuador", "2021-01-02", None, 5.0, 1000.0), (4, "Ecuador", "bad", 7.0, None, 1000.0), (5, "Ecuador", None, 8.0, None, 1000.0),
         (6, "Argentina", "2021-01-01", -3.0, 9.0, 2000.0), (7, "Argentina", "2021-01-02", 4.0, 9.0, 0.0), (8, "Peru", "2099-01-01", 1.0, None, None),
         (9, None, "2021-01-01", 1.0, None, 500.0), (10, "ecuador", "2021-01-01", 1.0, None, -5.0),
-    ]
+    ]
     return spark.createDataFrame(rows, "seq long, country string, date string, new_cases double, people_vaccinated double, population double")
 
 
@@ -47,7 +47,7 @@ def test_cleaning(dirty):
     clean = clean_panel(dirty, ["Ecuador", "Argentina"])
     kept = {(r.location, r.date and r.date.day): (r.new_cases, r.people_vaccinated, r.population) for r in clean.collect()}
     assert kept == {("Ecuador", 1): (10, None, 1000), ("Ecuador", 2): (None, 5, 1000), ("Ecuador", None): (8, None, 1000),
-                    ("Argentina", 1): (-3, 9, 2000), ("Argentina", 2): (4, 9, 0)}
+                    ("Argentina", 1): (-3, 9, 2000), ("Argentina", 2): (4, 9, 0)}
     assert by_entity(incidence_7d(clean), "fecha", "incidencia_7d") == {"Argentina": [-150, -150], "Ecuador": [1000, 1000, 900]}
     assert growth_factor_7d(clean).collect() == []
     assert check_incidence_range(incidence_7d(clean)).first().violations == 2
@@ -64,7 +64,7 @@ def test_input_checks(dirty):
     assert sorted(found) == sorted([
         ("no_future", False, "WARN", 1), ("required", False, "ERROR", 1), ("required", False, "ERROR", 2), ("required", False, "ERROR", 1),
         ("unique", False, "WARN", 2), ("positive", False, "ERROR", 2), ("revisions", True, "WARN", 1),
-    ])
+    ])
 
 
 def test_incidence(series):
@@ -81,7 +81,7 @@ def test_growth(series):
     growth = growth_factor_7d(series)
     found = {(r.pais, r.semana_fin.day): (r.casos_semana, r.factor_crec_7d) for r in growth.collect()}
     assert found == {("A", 14): (77, 2.75), ("A", 15): (84, 2.4), ("A", 16): (91, pytest.approx(13 / 6)), ("G", 27): (14, 1), ("H", 21): (7, 1),
-                     ("N", 14): (-7, -INF), ("R", 14): (-7, -1), ("Z", 15): (7, INF)}
+                     ("N", 14): (-7, -INF), ("R", 14): (-7, -1), ("Z", 15): (7, INF)}
     assert check_growth_factor(growth).first().violations == 2
     assert [r.pais for r in review.growth_extremes(growth).collect()] == ["R"]
     assert {r.pais: r.std for r in review.growth_summary(growth).collect()}["G"] is None

@@ -76,7 +76,7 @@ def test_vaccination_coverage(spark, folder):
 def test_mortality_against_cases(spark, folder):
     rows, want = series(panel(reports(folder))), []
     for entity, text, excess, confirmed in set(duck(folder).execute(
-        "SELECT entity, day, excess_deaths_per_100k, confirmed_deaths_per_100k FROM snapshot_measures").fetchall()):
+        "SELECT entity, day, excess_deaths_per_100k, confirmed_deaths_per_100k FROM snapshot_measures").fetchall()):
         known = [r for r in rows.get(entity, []) if day(text) and r[0] <= day(text)]
         cases = [r[1] for r in known if finite(r[1]) is not None]
         people = [r[3] for r in known if (finite(r[3]) or 0) > 0]
@@ -92,10 +92,10 @@ def test_snapshot_on_and_before_the_first_report(spark):
     clean = spark.createDataFrame([("a", dt.date(2021, 1, d), float(d), None, p) for d, p in [(2, 0.0), (3, 1000.0), (4, 2000.0)]], schema)
     snapshots = spark.createDataFrame(
         [("a", "2021-01-01", 1.0, 2.0), ("a", "2021-01-02", 1.0, None), ("a", "2021-01-03", 5.0, 2.0), ("a", "2021-1-3", 5.0, 2.0), ("b", "2021-01-03", 5.0, math.inf)],
-        "entity string, day string, excess_deaths_per_100k double, confirmed_deaths_per_100k double")
+        "entity string, day string, excess_deaths_per_100k double, confirmed_deaths_per_100k double")
     got = {(r.entity, r.day): (r.cases_per_100k, r.unrecorded_deaths_per_100k) for r in outlook.mortality_against_cases(snapshots, clean).collect()}
     assert got == {("a", "2021-01-01"): (None, -1.0), ("a", "2021-01-02"): (None, None), ("a", "2021-01-03"): (500.0, 3.0),
-                   ("a", "2021-1-3"): (None, 3.0), ("b", "2021-01-03"): (None, None)}
+                   ("a", "2021-1-3"): (None, 3.0), ("b", "2021-01-03"): (None, None)}
 
 
 def test_case_completeness_by_delay(spark, folder):
