@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm.spans import SPANS, match_spans
+from epiframe.llm.spans import SPANS, cut, distinct_spans, match_spans, once, pieces, running
 from epiframe.llm.storage import stored
 from epiframe.sources.tables import read_table
 
@@ -32,6 +32,7 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 PART = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+PLACES = "array<struct<start:int,kind:int,end:int>>"
 KINDS = ("email", "ip", "card", "phone", "secret", "name", "address", "account", "identity")
 
 # Strings long enough to be a key: of letters and digits, and those that other marks hold together.
@@ -102,13 +103,13 @@ def _span(kind: str, m: Column) -> Column:
 
 
 def _no_spans() -> Column:
-    return F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    return F.array().cast(PLACES)
 
 
 def base_spans(text: Column) -> Column:
     """Spans of the four fixed kinds, by start and kind."""
     length = lambda m: F.length(_digits(m))
-    return F.array_sort(F.concat(
+    return F.sort_array(F.concat(
         _spans(text, "email", EMAIL, F.contains(text, F.lit("@")), lambda m: F.lit(True)),
         _spans(text, "ip", IP, text.rlike(r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"), lambda m: m.rlike(rf"^{PART}(?:\.{PART}){{3}}$")),
         _spans(text, "card", CARD, text.rlike(r"[0-9](?:[\x20-]?[0-9]){13}"), lambda m: length(m).between(14, 19) & F.call_function("luhn_check", _digits(m))),
@@ -159,8 +160,7 @@ def _candidates(text: Column) -> Column:
     features; ``given`` ones are written as the value of a word for a secret."""
 
     def look(m: Column) -> Column:
-        word, from_ = m["match"], F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.substring(text, from_ + 1, m["start"] - from_)
+        word, before = m["match"], m["before"]
         known = reduce(lambda a, b: a | b, (F.startswith(word, F.lit(p)) for p in KEY_PREFIXES))
         share = F.length(_digits(word)) / F.length(word)
         random = word.rlike("[a-z]") & word.rlike("[A-Z]") & (F.regexp_count(word, F.lit(ALTERNATION)) >= 3)
@@ -179,7 +179,13 @@ def _candidates(text: Column) -> Column:
     joined = F.filter(match_spans(text, F.lit(JOINED)), lambda m: m["match"].rlike("[/+.=]"))
     none = F.array().cast(SPANS)
     places = F.concat(*(F.coalesce(x, none) for x in (F.when(text.rlike(CANDIDATE), match_spans(text, F.lit(CANDIDATE))), F.when(text.rlike(JOINED), joined), _values(text))))
-    return F.transform(F.array_distinct(places), look)
+
+    def with_context(found: Column) -> Column:
+        before = lambda parts, m: cut(parts, F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0)), m["start"]).alias("before")
+        seen = once(pieces(text), lambda parts: F.transform(found, lambda m: F.struct(*(m[c].alias(c) for c in ("start", "end", "match")), before(parts, m))))
+        return F.when(F.size(found) > 0, F.transform(seen, look))
+
+    return once(distinct_spans(places), with_context)
 
 
 FEATURES = ("length", "digits", "letters")
@@ -247,20 +253,43 @@ def personal_data(docs: DataFrame, text_col: str = "text", labelers: Labelers =
     patterns = stored(votes.groupBy(*LABELERS, *FEATURES).agg(F.count("*").alias("n")), "votes")
     score = _classifier(patterns, _reliabilities(patterns, labelers))
 
-    def new(c: Column) -> Column:
-        apart = ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-        beyond = ~F.exists("base", lambda b: (b["start"] <= c["start"]) & (c["end"] <= b["end"]))
-        return ((score(c) > 0) & apart & (c["letters"] != PLAIN)) | (c["given"] & beyond)
+    place = lambda c: F.struct(*(c[part].alias(part) for part in ("start", "kind", "end")))
+    judged = F.filter("_candidates", lambda c: ~c["given"] & (c["letters"] != PLAIN) & (score(c) > 0))
+    given = F.transform(F.filter("_candidates", lambda c: c["given"]), place)
+    searched = plain.withColumns({"base": base_spans(text), "_candidates": F.coalesce(_candidates(text), F.array()), "_further": further_spans(text)})
+    found = searched.withColumn("_found", F.concat(given, _apart(F.transform(judged, place), F.col("base")), "_further"))
+    return found.select(*plain.columns, "base", F.sort_array(F.concat("base", _outermost(F.col("_found"), F.col("base")))).alias("spans"))
+
+
+def _apart(spans: Column, base: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``base``."""
+    # a span is looked at where it ends: all of the base that begins before is known there
+    event = lambda at, known, x: F.struct(x[at].alias("at"), F.lit(known).alias("known"), x.alias("span"))
+    events = F.concat(F.transform(spans, lambda x: event("end", 1, x)), F.transform(base, lambda x: event("start", 2, x)))
 
-    accepted = F.transform(F.filter("_candidates", new), lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end")))
-    searched = plain.withColumns({"base": base_spans(text), "_candidates": _candidates(text), "_further": further_spans(text)})
-    found = searched.withColumn("_found", F.array_distinct(F.concat(accepted, "_further")))
+    def step(reach: Column, e: Column) -> tuple[Column, Column]:
+        free = (e["known"] == 1) & (reach <= e["span"]["start"])
+        return F.when(e["known"] == 2, F.greatest(reach, e["span"]["end"])).otherwise(reach), F.when(free, F.array(e["span"])).otherwise(_no_spans())
 
-    def outermost(x: Column) -> Column:
-        wider = lambda y: (y["start"] <= x["start"]) & (x["end"] <= y["end"]) & (y["end"] - y["start"] > x["end"] - x["start"])
-        return ~F.exists("_found", wider) & ~F.exists("base", lambda b: (b["start"] <= x["start"]) & (x["end"] <= b["end"]))
+    return F.when(F.size(spans) > 0, running(F.sort_array(events), F.lit(0), PLACES, step)).otherwise(_no_spans())
 
-    return found.select(*plain.columns, "base", F.array_sort(F.concat("base", F.filter("_found", outermost))).alias("spans"))
+
+def _outermost(spans: Column, base: Column) -> Column:
+    """The different ``spans`` that lie neither in a wider one nor in one of ``base``."""
+    # wider ones come first, and of equal ones that of the base
+    event = lambda own, x: F.struct(x["start"].alias("start"), (-x["end"]).alias("back"), F.lit(own).alias("own"), x["kind"].alias("kind"))
+    events = F.concat(F.transform(base, lambda x: event(0, x)), F.transform(spans, lambda x: event(1, x)))
+
+    def step(state: Column, e: Column) -> tuple[Column, Column]:
+        end, last = -e["back"], state["last"]
+        twin = (last["start"] == e["start"]) & (last["back"] == e["back"]) & (last["kind"] != e["kind"])
+        kept = (e["own"] == 1) & ((end > state["reach"]) | twin)
+        after = F.struct(F.greatest(state["reach"], end).alias("reach"), F.when(kept, e).otherwise(last).alias("last"))
+        return after, F.when(kept, F.array(F.struct(e["start"].alias("start"), e["kind"].alias("kind"), end.alias("end")))).otherwise(_no_spans())
+
+    nothing = F.struct(*(F.lit(-1).alias(c) for c in ("start", "back", "own", "kind")))
+    begin = F.struct(F.lit(0).alias("reach"), nothing.alias("last"))
+    return F.when(F.size(spans) > 0, running(F.sort_array(events), begin, PLACES, step)).otherwise(_no_spans())
 
 
 def written(spans: Column) -> Column:
@@ -273,14 +302,16 @@ def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans are replaced together, by the first one's."""
     label = lambda s: F.concat(F.lit("["), F.upper(F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1)), F.lit("]"))
 
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        done = F.struct(s["end"].alias("at"), F.concat(state["made"], gap, label(s)).alias("made"))
-        return F.when(s["start"] >= state["at"], done).otherwise(F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["made"].alias("made")))
+    def step(at: Column, s: Column) -> tuple[Column, Column]:
+        new = F.array(F.struct(at.alias("start"), s["kind"].alias("kind"), s["start"].alias("end")))
+        return F.greatest(at, s["end"]), F.when(s["start"] >= at, new).otherwise(_no_spans())
+
+    def joined(parts: Column) -> Column:
+        kept = F.transform(running(spans, F.lit(0), PLACES, step), lambda gap: F.concat(cut(parts, gap["start"], gap["end"]), label(gap)))
+        rest = cut(parts, F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text))
+        return F.array_join(F.concat(kept, F.array(rest)), "")
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("made"))
-    joined = F.aggregate(spans, begin, step, lambda s: F.concat(s["made"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, joined).otherwise(text)
+    return F.when(F.size(spans) > 0, once(pieces(text), joined)).otherwise(text)
 
 
 def run_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

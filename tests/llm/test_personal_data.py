@@ -90,3 +90,15 @@ def test_redaction_and_no_rows(make, empty):
     rows = personal_data(make(["write to me@example.org or +1 555 010 9999!", "nothing", None])).orderBy("doc_id").select(redacted(F.col("text"), F.col("spans"))).collect()
     assert [r[0] for r in rows] == ["write to [EMAIL] or [PHONE]!", "nothing", None]
     assert personal_data(empty).collect() == []
+
+
+def test_texts_full_of_matches(make):
+    # addresses and keys made up for the test
+    mails = " ".join(f"u{i}@example.org key{i:05d}aB3dE5fG7h, " for i in range(20_000))
+    values = 'password="' + '" and token = "'.join(f"word {i}" for i in range(20_000)) + '"'
+    rows = personal_data(make([mails, values])).select("text", written(F.col("base")).alias("base"), F.size("spans").alias("n"), redacted(F.col("text"), F.col("spans")).alias("clean")).collect()
+    found = {r["text"]: r for r in rows}
+    assert found[mails]["base"] == plain_spans(mails)
+    assert found[mails]["clean"].count("[EMAIL]") == 20_000 and "@" not in found[mails]["clean"]
+    assert found[values]["n"] == 20_000
+    assert found[values]["clean"] == 'password="' + '" and token = "'.join(["[SECRET]"] * 20_000) + '"'
