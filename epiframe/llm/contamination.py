@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StructField, StructType
 
+from epiframe.llm.storage import stored
 from epiframe.llm.words import Texts, mix, slices, span_hashes
 from epiframe.sources.tables import read_table
 
@@ -113,32 +114,56 @@ def _pairs(texts: Texts, single: np.ndarray | None = None) -> tuple[np.ndarray,
     return np.concatenate((code, own[alone]))[order], doc[at][order], place[at][order]
 
 
+@dataclass(frozen=True)
+class Collection:
+    """What term weights need to know of all test items: how many there are,
+    their mean and greatest number of terms, and how many hold each of ``terms`` (sorted)."""
+
+    items: int
+    mean_length: float
+    longest: int
+    terms: np.ndarray
+    holders: np.ndarray
+
+
 class ItemIndex:
-    """Postings ``(item, weight)`` of each term, with the greatest weight of each block."""
+    """Postings ``(item, weight)`` of each term, with the greatest weight of each block.
 
-    def __init__(self, ids: list, texts: list[str], rules: LeakRules):
+    The index may hold a part of a larger ``collection``; weights are those within the whole.
+    """
+
+    def __init__(self, ids: list, texts: list[str], rules: LeakRules, collection: Collection | None = None):
         self.ids, self.rules = ids, rules
-        codes, owner, place, single = [], [], [], []
+        codes, owner, place, single, alone = [], [], [], [], []
         for part in slices(pa.array(texts, pa.string())):
             c, d, p = _pairs(part)
             codes.append(c)
             owner.append(d + part.first)
             place.append(p)
             words, d, _ = _words(part)
-            single.append(mix(words[np.bincount(d, minlength=part.rows)[d] == 1] ^ _PAIR))
+            only = np.bincount(d, minlength=part.rows)[d] == 1
+            single.append(mix(words[only] ^ _PAIR))
+            alone.append(d[only] + part.first)
         code, item, at = (np.concatenate(x) for x in (codes, owner, place))
         self.single = np.unique(np.concatenate(single))
-        self.passage = int(at.max(initial=0)) + 2  # words of the longest item
+        self.one_word = set(np.concatenate(alone).tolist())
         self.terms, term = np.unique(code, return_inverse=True)
         key, n = np.unique(term * len(ids) + item, return_counts=True)
         term_of, self.items = key // len(ids), key % len(ids)
         self.begin = np.searchsorted(term_of, np.arange(len(self.terms) + 1))
-        holders = np.diff(self.begin)[term_of]
         length = np.bincount(item, minlength=len(ids))
-        norm = rules.k1 * (1 - rules.b + rules.b * length / max(length.mean(), 1))
-        weight = np.log1p((len(ids) - holders + 0.5) / (holders + 0.5)) * n * (rules.k1 + 1) / (n + norm[self.items])
+        whole = collection or Collection(len(ids), length.mean(), length.max(), self.terms, np.diff(self.begin))
+        self.passage = whole.longest + 1  # words of the longest item
+        holders = whole.holders[np.searchsorted(whole.terms, self.terms)][term_of]
+        norm = rules.k1 * (1 - rules.b + rules.b * length / max(whole.mean_length, 1))
+        weight = np.log1p((whole.items - holders + 0.5) / (holders + 0.5)) * n * (rules.k1 + 1) / (n + norm[self.items])
         self.weight = weight / np.bincount(self.items, weight, len(ids))[self.items]
         self.most = np.maximum.reduceat(self.weight, self.begin[:-1]) if len(self.terms) else self.weight
+        blocks = -(-np.diff(self.begin) // POSTINGS)
+        self.first_block = np.cumsum(blocks) - blocks
+        within = np.arange(blocks.sum()) - np.repeat(self.first_block, blocks)
+        starts = np.repeat(self.begin[:-1], blocks) + POSTINGS * within
+        self.block_most = np.maximum.reduceat(self.weight, starts) if len(starts) else self.weight
         # the terms of each item's question and of its answer
         cut = np.array([self._question_words(t) for t in texts])
         order = np.argsort(item * 2 + (at + 1 >= cut[item]), kind="stable")
@@ -155,7 +180,7 @@ class ItemIndex:
     def search(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """All items whose score over the distinct ``terms`` reaches the threshold."""
         need, items, weight = self.rules.min_score - 1e-9, self.items, self.weight
-        cursors = [[int(items[self.begin[t]]), int(self.begin[t]), int(self.begin[t + 1]), float(self.most[t]), int(self.begin[t])] for t in terms]
+        cursors = [[int(items[self.begin[t]]), int(self.begin[t]), int(self.begin[t + 1]), float(self.most[t]), int(self.begin[t]), int(self.first_block[t])] for t in terms]
         found = []
 
         def advance(cursor: list, item: int) -> None:
@@ -175,12 +200,12 @@ class ItemIndex:
             while k + 1 < len(cursors) and cursors[k + 1][0] == pivot:
                 k += 1
             bound, after = 0.0, cursors[k + 1][0] if k + 1 < len(cursors) else len(self.ids)
-            for _, at, end, _, begin in cursors[: k + 1]:
+            for _, at, end, _, begin, first in cursors[: k + 1]:
                 at = bisect_left(items, pivot, at, end)
                 if at < end:
-                    low = begin + (at - begin) // POSTINGS * POSTINGS
-                    high = min(low + POSTINGS, end)
-                    bound += float(weight[low:high].max())
+                    block = (at - begin) // POSTINGS
+                    high = min(begin + (block + 1) * POSTINGS, end)
+                    bound += float(self.block_most[first + block])
                     after = min(after, int(items[high - 1]) + 1)
             if bound < need:
                 for cursor in cursors[: k + 1]:
@@ -232,28 +257,51 @@ def find_leaks(
     """Add ``leaks``, the test items that each document holds.
 
     Returns the rows and columns of ``docs`` and ``leaks``, an array of
-    ``(item, score, question_overlap, answer_overlap)``, empty for a clean
+    ``(item, score, question_overlap, answer_overlap, one_word)``, empty for a clean
     document and for one without text; a column of that name is replaced.
     Equal rows of ``items`` count once. An item that is NULL or has no
     words is never found; one of a single word is found wherever that word
-    occurs. Items are indexed in blocks of a bounded
-    size, each with its own term weights, and every block is held against all
-    documents.
+    occurs, and marked ``one_word``. Items are indexed in blocks of a bounded
+    size, and every block is held against all documents. Term weights come
+    from all items, so the number of blocks changes no score.
     """
     kind = StructType(
-        [StructField("item", items.schema[item_col].dataType), *(StructField(c, DoubleType()) for c in ("score", "question_overlap", "answer_overlap"))]
+        [StructField("item", items.schema[item_col].dataType), *(StructField(c, DoubleType()) for c in ("score", "question_overlap", "answer_overlap")), StructField("one_word", BooleanType())]
     )
     known = items.select(F.col(item_col).alias("item"), F.lower(item_text_col).alias("text")).where("text IS NOT NULL").distinct()
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = ceil(size / rules.index_bytes)
     found = docs.withColumn("leaks", F.array().cast(ArrayType(kind)))
+    if not blocks:
+        return found
+    known = known.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(blocks)))
+    listed = stored(known.select("block", "text").mapInArrow(_list_terms, "block long, length long, terms array<long>"), "item_terms")
+    n_items, mean, longest = listed.agg(F.count("*"), F.avg("length"), F.max("length")).first()
+    terms = listed.select("block", F.explode("terms").alias("term"))
+    holders = stored(terms.groupBy("term").agg(F.count("*").alias("n"), F.collect_set("block").alias("blocks")), "item_term_counts")
     for block in range(blocks):
-        rows = known.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
+        rows = known.where(F.col("block") == block).orderBy("item", "text").collect()
         if rows:
-            found = _search_block(found, ItemIndex([r[0] for r in rows], [r[1] for r in rows], rules), text_col, kind)
+            own = holders.where(F.array_contains("blocks", F.lit(block).cast("long"))).select("term", "n").toPandas()
+            code = own["term"].to_numpy(np.int64).view(np.uint64)
+            order = np.argsort(code)
+            whole = Collection(n_items, mean, longest, code[order], own["n"].to_numpy(np.int64)[order])
+            found = _search_block(found, ItemIndex([r[0] for r in rows], [r[1] for r in rows], rules, whole), text_col, kind)
     return found
 
 
+def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (block, text) to the number of terms of each text and the different ones."""
+    for batch in batches:
+        for texts in slices(batch.column(1)):
+            code, doc, _ = _pairs(texts)
+            ends = np.searchsorted(doc, np.arange(texts.rows + 1))
+            terms = [np.unique(code[a:b]).view(np.int64) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(texts.first, texts.rows), pa.array(np.diff(ends)), pa.array(terms, pa.list_(pa.int64()))], ["block", "length", "terms"]
+            )
+
+
 def _search_block(docs: DataFrame, index: ItemIndex, text_col: str, kind: StructType) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
     names = [*docs.columns, "_more"]
@@ -265,7 +313,7 @@ def _search_block(docs: DataFrame, index: ItemIndex, text_col: str, kind: Struct
             more: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for texts in slices(batch.column(len(names) - 1)):
                 for row, items in index.leaks(texts).items():
-                    more[texts.first + row] = [dict(zip(kind.names, (index.ids[i], *items[i]), strict=True)) for i in sorted(items)]
+                    more[texts.first + row] = [dict(zip(kind.names, (index.ids[i], *items[i], i in index.one_word), strict=True)) for i in sorted(items)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(more, pa.list_(arrow))], names)
 
     looked = docs.withColumn("_folded", F.lower(text_col)).mapInArrow(look, StructType([*docs.schema, StructField("_more", ArrayType(kind))]))

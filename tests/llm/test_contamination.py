@@ -33,6 +33,22 @@ def test_planted_items(spark, make):
         assert found(find_leaks(docs, table, rules=LeakRules(index_bytes=size))) == {(i + 1, i) for i in range(40)}
 
 
+def test_scores_do_not_depend_on_the_number_of_blocks(spark, make):
+    # items share words, some are far longer, and passages hold only part of them
+    items = [(i, f"Which {words(i % 5, 6)} {words(i, 5 + 20 * (i % 3))}? {words(100 + i % 7, 3)} {words(200 + i, 5)}.") for i in range(60)]
+    docs = make([f"{words(900 + i, 60)} {text[: len(text) - 9 * (i % 4)]} {words(800 + i, 60)}" for i, text in items])
+    table = spark.createDataFrame([*items, (99, "word")], ITEMS)
+
+    def scores(size: int) -> dict:
+        rows = find_leaks(docs, table, rules=LeakRules(index_bytes=size)).collect()
+        return {(r["doc_id"], x["item"]): x["score"] for r in rows for x in r["leaks"]}
+
+    one, many = scores(1 << 25), scores(3000)
+    # every fourth text lacks more than half of the answer
+    assert set(one) == {(i + 1, i) for i in range(60) if i % 4 < 3}
+    assert one == pytest.approx(many)
+
+
 def test_items_without_spaces_or_of_one_word(spark, make):
     pick = random.Random(5)
     signs = lambda n: "".join(chr(pick.randrange(0x4E00, 0x5200)) for _ in range(n))
