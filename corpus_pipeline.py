@@ -34,8 +34,9 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of ``benchmark``."""
-    return find_leaks(docs, read_table(spark, sf_dir, "benchmark")).where(F.size("leaks") == 0).select(*docs.columns)
+    """Drop documents that hold an item of ``benchmark``; one of a single word alone drops none."""
+    found = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    return found.where(~F.exists("leaks", lambda leak: ~leak["one_word"])).select(*docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
