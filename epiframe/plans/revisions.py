@@ -13,21 +13,40 @@ key repeated across many rows to one row per task before the shuffle) and
 rewrites those months as a new version, switched in by one manifest write
 that also lists the downloads applied. A stop during an upsert leaves the
 previous state in place and the rerun applies the download again.
+
+When many downloads are applied, rewriting months for each would cost as many passes over
+the table. :func:`merge_downloads` therefore lands their rows in one pass, a folder for
+each download, and applies a download by naming its folder in the manifest. Readers
+take these changes together with the months; after the last download they are sorted into
+their months at once.
 """
 
 from __future__ import annotations
 
+import json
+import os
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.operators.transform import coerce_date_column
-from epiframe.sources.bucketed import month_bucket, read_manifest, read_table_buckets, table_schema, update_buckets
+from epiframe.sources.bucketed import (
+    empty_manifest,
+    month_bucket,
+    read_manifest,
+    read_table_buckets,
+    table_schema,
+    update_buckets,
+    write_manifest,
+)
+from epiframe.sources.publish import own, remove_own
 from epiframe.sources.tables import fresh_dir, read_table
 
 KEYS = ("country", "date")
 APPLIED = "applied"
+CHANGES = "changes"  # [folder, downloads] applied but not yet in their months
 
 
 def coerce_reports(raw: DataFrame) -> DataFrame:
@@ -51,18 +70,45 @@ def upsert_latest(table_dir: str, incoming: DataFrame, keys: Iterable[str] = KEY
     """Upsert ``incoming`` (dates already coerced) into the table at
     ``table_dir`` (recording ``batch_id`` and ``notes`` when given) and
     return the table's current rows. ``keys`` include the date."""
+    spark = incoming.sparkSession
+    settle_changes(spark, table_dir)
+    _rewrite_months(table_dir, incoming, keys, seq, batch_id=batch_id, notes=notes)
+    return read_latest(spark, table_dir)
+
+
+def _rewrite_months(table_dir: str, incoming: DataFrame, keys: Iterable[str] = KEYS, seq: str = "seq", **kwargs) -> None:
     keys = list(keys)
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         return keep_latest(stored.select(*new.columns).unionByName(new), keys, seq)
 
-    update_buckets(incoming, table_dir, month_bucket("date"), combine, batch_id=batch_id, notes=notes)
-    return read_latest(incoming.sparkSession, table_dir)
+    update_buckets(incoming, table_dir, month_bucket("date"), combine, **kwargs)
+
+
+def _changes(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Rows of the downloads that are applied but not yet in their months."""
+    manifest = read_manifest(spark, table_dir) or {}
+    if not manifest.get(CHANGES):
+        return None
+    folder, downloads = manifest[CHANGES]
+    schema = table_schema(spark, table_dir)
+    rows = spark.read.schema(schema).parquet(os.path.join(table_dir, folder))
+    return rows.where(F.col("fetch_id").isin(downloads)).select(*schema.names)
+
+
+def settle_changes(spark: SparkSession, table_dir: str) -> None:
+    """Sort the changes of applied downloads into their months."""
+    changes = _changes(spark, table_dir)
+    if changes is not None:
+        folder, _ = read_manifest(spark, table_dir)[CHANGES]
+        _rewrite_months(table_dir, changes, notes={CHANGES: None})
+        remove_own(spark, os.path.join(table_dir, folder))
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current rows of a latest-report table."""
-    return read_table_buckets(spark, table_dir)
+    rows, changes = read_table_buckets(spark, table_dir), _changes(spark, table_dir)
+    return rows if changes is None else keep_latest(rows.unionByName(changes))
 
 
 def applied_downloads(spark: SparkSession, table_dir: str) -> set[int]:
@@ -78,14 +124,20 @@ def merge_downloads(raw: DataFrame, table_dir: str, per_upsert: int = 1) -> Data
     download ids reaches the driver, never their rows.
     """
     spark = raw.sparkSession
+    settle_changes(spark, table_dir)
     reports = coerce_reports(raw)
     ids = sorted(r[0] for r in reports.select("fetch_id").distinct().collect())
     done = applied_downloads(spark, table_dir)
     todo = [i for i in ids if i not in done]
-    for start in range(0, len(todo), per_upsert):
-        batch = todo[start:start + per_upsert]
-        done.update(batch)
-        upsert_latest(table_dir, reports.where(F.col("fetch_id").isin(batch)), notes={APPLIED: sorted(done)})
+    if todo:
+        folder = f"changes-{uuid.uuid4().hex}"
+        new = reports.where(~F.col("fetch_id").isin(done)).hint("rebalance", "fetch_id")
+        new.write.partitionBy("fetch_id").parquet(own(os.path.join(table_dir, folder)))
+        manifest = read_manifest(spark, table_dir) or empty_manifest(month_bucket("date")) | {"schema": json.loads(reports.schema.json())}
+        for end in range(per_upsert, len(todo) + per_upsert, per_upsert):
+            applied = todo[:end]
+            write_manifest(spark, table_dir, manifest | {APPLIED: sorted(done.union(applied)), CHANGES: [folder, applied]})
+        settle_changes(spark, table_dir)
     if table_schema(spark, table_dir) is None:
         upsert_latest(table_dir, reports)
     return read_latest(spark, table_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_match
 from epiframe.plans.refresh import publish_sorted_metrics
+from epiframe.plans import revisions
 from epiframe.plans.revisions import coerce_reports, keep_latest, merge_downloads, read_latest, upsert_latest
 from epiframe.sources import publish as storage
 from epiframe.sources.bucketed import read_manifest
@@ -126,3 +127,18 @@ def test_not_a_number_is_no_finite_value(spark):
 
     values = spark.createDataFrame([(float("nan"),), (float("inf"),), (1.0,)], "x double")
     assert sorted((r[0] for r in values.select(inf_to_null("x")).collect()), key=str) == [1.0, None, None]
+
+
+def test_merge_rewrites_months_once_for_all_downloads(spark, tmp_path, monkeypatch):
+    """Each download is applied by itself, and a reader between two of them sees those applied so far."""
+    raw, table, seen, rewrites = reports(spark), str(tmp_path / "latest"), [], []
+    commit, rewrite = revisions.write_manifest, revisions.update_buckets
+
+    def committed(*args):
+        commit(*args)
+        seen.append(read_latest(spark, table).agg({"fetch_id": "max"}).first()[0])
+
+    monkeypatch.setattr(revisions, "write_manifest", committed)
+    monkeypatch.setattr(revisions, "update_buckets", lambda *args, **kwargs: rewrites.append(rewrite(*args, **kwargs)))
+    merge_downloads(raw, table)
+    assert seen == [0, 1, 2, 3, 9] and len(rewrites) == 1
