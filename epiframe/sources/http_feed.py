@@ -1,8 +1,7 @@
 """Downloading feed addresses on the executors.
 
-``feed_addresses`` is a Spark data source with one partition for each
-address, so downloads run side by side and a lost task repeats its own address
-only. An answer is read as a stream and handed on line by line, whatever its
+Addresses are shared out among tasks, a few to each, so downloads run side by side and
+a lost task repeats its own addresses only. An answer is read as a stream and handed on line by line, whatever its
 size. An address fails if it answers with an HTTP error, stays silent for longer than the
 time limit or breaks off; its lines are then left out altogether, so neither an error
 page nor half a file is read as data.
@@ -10,7 +9,6 @@ page nor half a file is read as data.
 
 from __future__ import annotations
 
-import json
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -19,7 +17,6 @@ from http.client import HTTPException
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from epiframe.plans.ingest import panel_file_rows
 from epiframe.sources.publish import materialize
@@ -27,6 +24,7 @@ from epiframe.sources.publish import materialize
 TIMEOUT_SECONDS = 60
 CHUNK_BYTES = 1 << 20
 BATCH_LINES = 10_000
+TASK_ADDRESSES = 16  # silent addresses hold up no more than the others of their task
 ANSWER_SCHEMA = "fetch_id BIGINT, line_no BIGINT, line STRING, http_status INT, error STRING"
 
 #: Opens an address with a time limit for each silence; gives the HTTP status and the body in chunks.
@@ -55,57 +53,35 @@ def body_lines(chunks: Iterator[bytes]) -> Iterator[bytes]:
         yield last
 
 
-class AddressPartition(InputPartition):
-    def __init__(self, fetch_id: int, url: str):
-        self.fetch_id, self.url = fetch_id, url
+def _answer(fetch_id: int, url: str, timeout: float, opener: Opener) -> Iterator[pa.RecordBatch]:
+    """The lines of one address, or after a failure a row that tells the error."""
 
+    def rows(first: int, lines: list[str | None], status: int | None, error: str | None = None) -> pa.RecordBatch:
+        n = len(lines)
+        numbers = pa.array(range(first, first + n), pa.int64())
+        columns = [pa.array([fetch_id] * n, pa.int64()), numbers, pa.array(lines, pa.string()),
+                   pa.array([status] * n, pa.int32()), pa.array([error] * n, pa.string())]
+        return pa.RecordBatch.from_arrays(columns, ["fetch_id", "line_no", "line", "http_status", "error"])
 
-class AddressReader(DataSourceReader):
-    def __init__(self, addresses: list[tuple[int, str]], timeout: float, opener: Opener):
-        self.addresses, self.timeout, self.opener = addresses, timeout, opener
-
-    def partitions(self) -> list[AddressPartition]:
-        return [AddressPartition(*address) for address in self.addresses]
-
-    def read(self, partition: AddressPartition) -> Iterator[pa.RecordBatch]:
-        def rows(first: int, lines: list[str | None], status: int | None, error: str | None = None) -> pa.RecordBatch:
-            n = len(lines)
-            numbers = pa.array(range(first, first + n), pa.int64())
-            columns = [pa.array([partition.fetch_id] * n, pa.int64()), numbers, pa.array(lines, pa.string()),
-                       pa.array([status] * n, pa.int32()), pa.array([error] * n, pa.string())]
-            return pa.RecordBatch.from_arrays(columns, ["fetch_id", "line_no", "line", "http_status", "error"])
-
-        status, first, lines = None, 0, []
-        try:
-            status, chunks = self.opener(partition.url, self.timeout)
-            if status >= 400:
-                yield rows(0, [None], status, f"HTTP status {status}")
-                return
-            for line in body_lines(chunks):
-                lines.append(line.decode("utf-8", "replace"))
-                if len(lines) == BATCH_LINES:
-                    yield rows(first, lines, status)
-                    first, lines = first + len(lines), []
-            yield rows(first, lines, status)
-        except (OSError, HTTPException) as error:  # time limits, refused and broken connections
-            yield rows(0, [None], status, f"{type(error).__name__}: {error}")
-
-
-def feed_source(opener: Opener) -> type[DataSource]:
-    """The data source ``feed_addresses``, reading through ``opener``."""
-
-    class FeedAddresses(DataSource):
-        @classmethod
-        def name(cls) -> str:
-            return "feed_addresses"
-
-        def schema(self) -> str:
-            return ANSWER_SCHEMA
+    status, first, lines = None, 0, []
+    try:
+        status, chunks = opener(url, timeout)
+        if status >= 400:
+            yield rows(0, [None], status, f"HTTP status {status}")
+            return
+        for line in body_lines(chunks):
+            lines.append(line.decode("utf-8", "replace"))
+            if len(lines) == BATCH_LINES:
+                yield rows(first, lines, status)
+                first, lines = first + len(lines), []
+        yield rows(first, lines, status)
+    except (OSError, HTTPException) as error:  # time limits, refused and broken connections
+        yield rows(0, [None], status, f"{type(error).__name__}: {error}")
 
-        def reader(self, schema) -> AddressReader:
-            return AddressReader(json.loads(self.options["addresses"]), float(self.options["timeout"]), opener)
 
-    return FeedAddresses
+def download_tasks(addresses: int, cores: int) -> int:
+    """How many tasks share the addresses: one for each while they are few, later one for ``TASK_ADDRESSES``."""
+    return max(min(addresses, 4 * cores), -(-addresses // TASK_ADDRESSES))
 
 
 def fetch_lines(addresses: DataFrame, timeout: float = TIMEOUT_SECONDS, opener: Opener = open_url) -> tuple[DataFrame, DataFrame]:
@@ -114,16 +90,22 @@ def fetch_lines(addresses: DataFrame, timeout: float = TIMEOUT_SECONDS, opener:
     Returns ``(lines, failures)``: ``(fetch_id, line_no, line)`` of the
     addresses that answered in full, and ``(fetch_id, http_status, error)`` of
     the others. The answers are stored first, so nothing is downloaded twice.
-    Only the list of addresses passes through the driver.
+    Only the number of addresses reaches the driver.
     """
     spark = addresses.sparkSession
-    wanted = [(r.fetch_id, r.url) for r in addresses.select("fetch_id", "url").collect()]
-    if not wanted:
+    wanted = addresses.select(F.col("fetch_id").cast("bigint"), "url")
+    count = wanted.count()
+    if not count:
         nothing = spark.createDataFrame([], ANSWER_SCHEMA)
         return nothing.select("fetch_id", "line_no", "line"), nothing.select("fetch_id", "http_status", "error")
-    spark.dataSource.register(feed_source(opener))
-    source = spark.read.format("feed_addresses").option("addresses", json.dumps(wanted)).option("timeout", str(timeout))
-    answers = materialize(source.load(), "answers")
+
+    def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for address in batch.to_pylist():
+                yield from _answer(address["fetch_id"], address["url"], timeout, opener)
+
+    shared_out = wanted.repartition(download_tasks(count, spark.sparkContext.defaultParallelism))
+    answers = materialize(shared_out.mapInArrow(download, ANSWER_SCHEMA), "answers")
     failures = answers.where("error IS NOT NULL").select("fetch_id", "http_status", "error")
     lines = answers.where("error IS NULL").select("fetch_id", "line_no", "line")
     return lines.join(F.broadcast(failures), "fetch_id", "left_anti"), failures  # a row for an address at most

@@ -7,7 +7,7 @@ from http.client import IncompleteRead
 
 import pytest
 
-from epiframe.sources.http_feed import body_lines, fetch_lines, fetch_panel_rows
+from epiframe.sources.http_feed import body_lines, download_tasks, fetch_lines, fetch_panel_rows
 
 
 def test_body_lines_do_not_depend_on_the_chunks():
@@ -76,3 +76,11 @@ def test_strict_run_names_the_failure(addresses, opener):
 def test_no_addresses(addresses):
     rows, failures = fetch_panel_rows(addresses.where("false"))
     assert rows.collect() == failures.collect() == []
+
+
+def test_many_addresses_share_tasks(spark):
+    assert [download_tasks(n, cores=8) for n in (1, 30, 500, 16_000)] == [1, 30, 32, 1000]
+    many = spark.range(600).selectExpr("id AS fetch_id", "concat('made-up-', id) AS url")
+    lines, failures = fetch_lines(many, opener=lambda url, timeout: (200, iter([url.encode()])))
+    assert {(r.fetch_id, r.line) for r in lines.collect()} == {(i, f"made-up-{i}") for i in range(600)}
+    assert failures.count() == 0 and len(lines.inputFiles()) <= 38
