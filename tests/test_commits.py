@@ -142,3 +142,14 @@ def test_merge_rewrites_months_once_for_all_downloads(spark, tmp_path, monkeypat
     monkeypatch.setattr(revisions, "update_buckets", lambda *args, **kwargs: rewrites.append(rewrite(*args, **kwargs)))
     merge_downloads(raw, table)
     assert seen == [0, 1, 2, 3, 9] and len(rewrites) == 1
+
+
+def test_sorted_metrics_shuffle_the_panel_once(spark, tmp_path):
+    """Rows read back are numbered where they are read: only the row counts of the files are shuffled."""
+    day = dt.date(2022, 1, 1)
+    rows = [(name, day + dt.timedelta(i), float(i % 5), None, 1000.0) for name in "dcba" for i in range(30)]
+    clean = spark.createDataFrame(rows, "location string, date date, new_cases double, people_vaccinated double, population double")
+    got = publish_sorted_metrics(clean, str(tmp_path))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_file" not in plan and "SortMergeJoin" not in plan
+    assert sorted(r.position for r in got.where("metrica = 'incidencia_7d'").collect()) == list(range(1, 121))
