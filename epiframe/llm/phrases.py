@@ -8,7 +8,8 @@ report occurs there ``t - 1`` times at most, which adds up to less than two thir
 more than a third of ``support`` in sum, and all phrases that do are candidates.
 A second reading counts the candidates exactly.
 
-The candidates are kept as a bit map of fixed size over their hashes. Phrases
+The candidates are kept as a bit map over their hashes, which grows with the collection so that
+few phrases share a bit. Phrases
 that share a bit are reported as one, and a phrase that shares a bit with a
 candidate is counted as well and dropped by its exact count, so the map's size
 changes the work but never the result. Within a shard phrases are told apart by
@@ -34,7 +35,8 @@ from epiframe.llm.words import mix, span_hashes
 from epiframe.sources.tables import read_table
 
 SHARD_BYTES, PART_BYTES = 1 << 25, 1 << 20
-MAP_BITS = 26
+MAP_BITS, MOST_MAP_BITS = 26, 31
+BYTES_PER_BIT = 8  # of text; a text has less than one phrase a byte
 GROUP_BITS = 15  # what Spark's bitmap functions put in one row
 NO_LANGUAGE = "und"
 
@@ -129,7 +131,12 @@ def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, np.diff(np.append(firsts, len(keys)))
 
 
-def _local_phrases(parts: list[Part], least: int, longest: int) -> Iterator[pa.RecordBatch]:
+def _map_bits(total: int) -> int:
+    """Bits of a phrase's hash that choose its place in the map of a collection of ``total`` bytes."""
+    return min(MOST_MAP_BITS, max(MAP_BITS, (total // BYTES_PER_BIT).bit_length()))
+
+
+def _local_phrases(parts: list[Part], least: int, longest: int, map_bits: int) -> Iterator[pa.RecordBatch]:
     """Map bits of the phrases that occur ``least`` times or more in a shard, and by how many they exceed ``least - 1``."""
     words = np.concatenate([p.hashes for p in parts])
     follows = np.concatenate([p.follows for p in parts])
@@ -145,24 +152,25 @@ def _local_phrases(parts: list[Part], least: int, longest: int) -> Iterator[pa.R
         keys.sort()
         firsts, counts = _sorted_runs(keys)
         often = counts >= least
-        bits = (keys[firsts[often]] >> np.uint64(64 - MAP_BITS)).astype(np.int32)
+        bits = (keys[firsts[often]] >> np.uint64(64 - map_bits)).astype(np.int32)
         yield pa.RecordBatch.from_arrays([pa.array(bits), pa.array((counts[often] - least + 1).astype(np.int32))], ["bit", "excess"])
 
 
 def _candidate_map(texts: DataFrame, support: int, longest: int) -> bytes:
     """A bit map over the hashes of all phrases that can be frequent."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    map_bits = _map_bits(total)
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts, size in _shards(batches):
-            yield from _local_phrases(parts, max(1, -(-2 * support * size // (3 * total))), longest)
+            yield from _local_phrases(parts, max(1, -(-2 * support * size // (3 * total))), longest, map_bits)
 
     reported = texts.mapInArrow(mine, "bit int, excess int").groupBy("bit").agg(F.sum("excess").alias("excess"))
     bits = reported.where(3 * F.col("excess") > support).select(
         F.shiftright("bit", GROUP_BITS).alias("number"), F.col("bit").bitwiseAND((1 << GROUP_BITS) - 1).cast("long").alias("place")
     )
-    found = bytearray(1 << MAP_BITS - 3)
-    for number, flags in bits.groupBy("number").agg(F.bitmap_construct_agg("place")).toLocalIterator():  # a fixed number of rows at most
+    found = bytearray(1 << map_bits - 3)
+    for number, flags in bits.groupBy("number").agg(F.bitmap_construct_agg("place")).toLocalIterator():  # as many rows as the map has groups at most
         at = number << GROUP_BITS - 3
         found[at : at + len(flags)] = flags
     return bytes(found)
@@ -178,6 +186,7 @@ def _shard_counts(parts: list[Part], candidates: np.ndarray, longest: int) -> It
         for language, size in zip(part.languages, sizes.tolist()):
             totals[language] += size
     yield _count_rows(list(totals), [b""] * len(totals), list(totals.values()))
+    map_bits = len(candidates).bit_length() + 2
     first_word = np.cumsum([0, *(len(p.starts) for p in parts)])
     hashes, likely = words, np.ones(len(words), bool)
     for length in range(1, longest + 1):
@@ -187,7 +196,7 @@ def _shard_counts(parts: list[Part], candidates: np.ndarray, longest: int) -> It
             hashes = _longer(hashes, words, length)
             likely = likely[:-1] & likely[1:] & follows[length - 2 : len(follows) - 1]
         at = np.flatnonzero(likely)
-        bit = hashes[at] >> np.uint64(64 - MAP_BITS)
+        bit = hashes[at] >> np.uint64(64 - map_bits)
         at = at[candidates[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1]
         likely = np.zeros(len(hashes), bool)
         likely[at] = True
@@ -196,15 +205,14 @@ def _shard_counts(parts: list[Part], candidates: np.ndarray, longest: int) -> It
         at = at[firsts]
         order = np.argsort(at)  # part by part
         at, counts = at[order], counts[order]
-        phrases: list[bytes] = []
-        languages: list[str] = []
-        for i, part in enumerate(parts):
-            mine = at[np.searchsorted(at, first_word[i]) : np.searchsorted(at, first_word[i + 1])] - first_word[i]
+        for i, part in enumerate(parts):  # a part's phrases at a time, however many there are
+            begin, end = np.searchsorted(at, first_word[i : i + 2])
+            if begin == end:
+                continue
+            mine = at[begin:end] - first_word[i]
             data = part.data.tobytes()
-            languages += part.languages_at(mine)
             spans = zip(part.starts[mine].tolist(), part.ends[mine + length - 1].tolist())
-            phrases += [b" ".join(data[a:b].split()) for a, b in spans]
-        yield _count_rows(languages, phrases, counts)
+            yield _count_rows(part.languages_at(mine), [b" ".join(data[a:b].split()) for a, b in spans], counts[begin:end])
 
 
 def _count_rows(languages: list[str], phrases: list[bytes], counts: np.ndarray | list[int]) -> pa.RecordBatch:
