@@ -6,7 +6,9 @@ two thirds of what its share of all bytes asks for. A phrase that a shard does n
 report occurs there ``t - 1`` times at most, which adds up to less than two thirds of
 ``support``. So a phrase sought exceeds ``t - 1`` in the shards that report it by
 more than a third of ``support`` in sum, and all phrases that do are candidates.
-A second reading counts the candidates exactly.
+A second reading counts the candidates exactly. Both readings have few tasks for each core. The
+first so has large shards with a high ``t``, and the second adds up the counts of a task's
+shards before it sends them on.
 
 The candidates are kept as a bit map over their hashes, which grows with the collection so that
 few phrases share a bit. Phrases
@@ -21,9 +23,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +37,11 @@ from epiframe.llm.storage import stored
 from epiframe.llm.words import mix, span_hashes
 from epiframe.sources.tables import read_table
 
-SHARD_BYTES, PART_BYTES = 1 << 25, 1 << 20
+SHARD_BYTES, PART_BYTES = 1 << 26, 1 << 20
+COUNTED_BYTES = 1 << 23  # a shard of the second reading
+HELD_BYTES = 1 << 25  # of counts that a task holds to add more to them
+ROWS_SENT = 1 << 16  # at a time
+TASKS_PER_CORE = 2
 MAP_BITS, MOST_MAP_BITS = 26, 31
 BYTES_PER_BIT = 8  # of text; a text has less than one phrase a byte
 GROUP_BITS = 15  # what Spark's bitmap functions put in one row
@@ -106,12 +113,16 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Part, int]]:
         yield _part(texts, languages), size
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[Part], int]]:
+def _shards(
+    batches: Iterator[pa.RecordBatch], shard_bytes: int | None = None, keep: Callable[[Part], Any] = lambda part: part
+) -> Iterator[tuple[list, int]]:
+    """What ``keep`` takes of the parts of each shard, and the bytes of text in it."""
+    shard_bytes = shard_bytes or SHARD_BYTES
     parts, size = [], 0
     for part, n in _parts(batches):
-        parts.append(part)
+        parts.append(keep(part))
         size += n
-        if size >= SHARD_BYTES:
+        if size >= shard_bytes:
             yield parts, size
             parts, size = [], 0
     if parts:
@@ -136,24 +147,31 @@ def _map_bits(total: int) -> int:
     return min(MOST_MAP_BITS, max(MAP_BITS, (total // BYTES_PER_BIT).bit_length()))
 
 
-def _local_phrases(parts: list[Part], least: int, longest: int, map_bits: int) -> Iterator[pa.RecordBatch]:
-    """Map bits of the phrases that occur ``least`` times or more in a shard, and by how many they exceed ``least - 1``."""
-    words = np.concatenate([p.hashes for p in parts])
-    follows = np.concatenate([p.follows for p in parts])
-    parts.clear()
+def _phrase_bits(words: np.ndarray, follows: np.ndarray, length: int, map_bits: int) -> np.ndarray:
+    """Map bits of all phrases of ``length`` words in a part."""
     hashes, whole = words, np.ones(len(words), bool)
+    for size in range(2, length + 1):
+        hashes = _longer(hashes, words, size)
+        whole = whole[:-1] & follows[size - 2 : len(follows) - 1]
+    return (hashes[whole] >> np.uint64(64 - map_bits)).astype(np.int32)
+
+
+def _repeated(keys: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys found ``least`` times or more, and how often; sorts ``keys``."""
+    keys.sort()
+    starts = max(0, len(keys) - least + 1)
+    often = keys[:starts] == keys[len(keys) - starts :]
+    often[1:] &= keys[1:starts] != keys[: max(0, starts - 1)]
+    firsts = np.flatnonzero(often)
+    found = keys[firsts]
+    return found, np.searchsorted(keys, found, "right") - firsts
+
+
+def _local_phrases(parts: list[tuple[np.ndarray, np.ndarray]], least: int, longest: int, map_bits: int) -> Iterator[pa.RecordBatch]:
+    """Map bits of the phrases that occur ``least`` times or more in a shard, and by how many they exceed ``least - 1``."""
     for length in range(1, longest + 1):
-        if length > 1:
-            if len(hashes) < 2:
-                break
-            hashes = _longer(hashes, words, length)
-            whole = whole[:-1] & follows[length - 2 : len(follows) - 1]
-        keys = hashes[whole]
-        keys.sort()
-        firsts, counts = _sorted_runs(keys)
-        often = counts >= least
-        bits = (keys[firsts[often]] >> np.uint64(64 - map_bits)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([pa.array(bits), pa.array((counts[often] - least + 1).astype(np.int32))], ["bit", "excess"])
+        bits, counts = _repeated(np.concatenate([_phrase_bits(*part, length, map_bits) for part in parts]), least)
+        yield pa.RecordBatch.from_arrays([pa.array(bits), pa.array((counts - least + 1).astype(np.int32))], ["bit", "excess"])
 
 
 def _candidate_map(texts: DataFrame, support: int, longest: int) -> bytes:
@@ -162,7 +180,7 @@ def _candidate_map(texts: DataFrame, support: int, longest: int) -> bytes:
     map_bits = _map_bits(total)
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts, size in _shards(batches):
+        for parts, size in _shards(batches, keep=lambda part: (part.hashes, part.follows)):
             yield from _local_phrases(parts, max(1, -(-2 * support * size // (3 * total))), longest, map_bits)
 
     reported = texts.mapInArrow(mine, "bit int, excess int").groupBy("bit").agg(F.sum("excess").alias("excess"))
@@ -220,6 +238,40 @@ def _count_rows(languages: list[str], phrases: list[bytes], counts: np.ndarray |
     return pa.RecordBatch.from_arrays(arrays, ["lang", "phrase", "n"])
 
 
+def _added_up(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of equal phrases.
+
+    When the phrases held pass ``HELD_BYTES``, the rarer half or more is passed on, since the others
+    are the likelier to come again.
+    """
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in counts:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= HELD_BYTES:
+            sums = _sums(held)
+            if 2 * sums.nbytes > HELD_BYTES:
+                n = sums["n"].to_numpy()
+                frequent = n > np.median(n)
+                yield from sums.filter(pa.array(~frequent)).to_batches(ROWS_SENT)
+                sums = sums.filter(pa.array(frequent))
+            held, size = sums.to_batches(), sums.nbytes
+    if held:
+        yield from _sums(held).to_batches(ROWS_SENT)
+
+
+def _sums(counts: list[pa.RecordBatch]) -> pa.Table:
+    sums = pa.Table.from_batches(counts).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+    return sums.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"])
+
+
+def _task_counts(batches: Iterator[pa.RecordBatch], candidates: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the candidates in all shards of a task."""
+    shards = _shards(batches, COUNTED_BYTES)
+    return _added_up(rows for parts, _ in shards for rows in _shard_counts(parts, candidates, longest))
+
+
 def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Count every phrase of 1 to ``longest`` words that occurs ``support`` times or more in its language.
 
@@ -231,12 +283,12 @@ def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5, text
     time; other columns are ignored.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(_candidate_map(texts, support, longest))
+    context = docs.sparkSession.sparkContext
+    texts = texts.coalesce(TASKS_PER_CORE * context.defaultParallelism)
+    shared = context.broadcast(_candidate_map(texts, support, longest))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        candidates = np.frombuffer(shared.value, np.uint8)
-        for parts, _ in _shards(batches):
-            yield from _shard_counts(parts, candidates, longest)
+        return _task_counts(batches, np.frombuffer(shared.value, np.uint8), longest)
 
     counts = texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counts.where((F.col("n") >= support) | (F.col("phrase") == ""))
