merge_feed_revisions: shuffle reports twice, not three times

Symptom: Merging 4.4 million reports (38 MB of Parquet) shuffled 449 MB.
Evidence: All rows were shuffled by download only to land them. The search for the latest report then shuffled each row together with a second copy of its keys, and the months were searched for in a table that was still empty.
Fix: Reports are landed as they are dealt, in files of bounded length. The latest report of a key is found by a limited window, which shuffles plain rows and still cuts repeated keys within a task. The first rows of a table are read once, to be written.
Effect: at 1 GB of input CPU 1464 -> 1343 s, shuffle 6.48 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.88 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 671 -> 436 MB; at 6 GB of input CPU 6413 -> 5781 s, shuffle 41.52 -> 28.24 GB, spill 0.00 -> 0.00 GB, read 15.38 -> 14.79 GB, longest task 25 -> 39 s, peak JVM execution memory of a task 872 -> 470 MB; with hot keys, at 1 GB of input CPU 1540 -> 1347 s, shuffle 6.54 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.93 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 671 -> 470 MB.

@@ -8,16 +8,16 @@ any replay, gives the same table as one deduplication of everything).
 
 The table is kept by month of the report day (:mod:`epiframe.sources.bucketed`).
 An upsert reads only the months its rows fall into, unions them with the
-incoming rows, reduces per key with ``max_by`` (a map-side partial step cuts a
+incoming rows, keeps the highest ``seq`` per key (a map-side partial step cuts a
 key repeated across many rows to one row per task before the shuffle) and
 rewrites those months as a new version, switched in by one manifest write
 that also lists the downloads applied. A stop during an upsert leaves the
 previous state in place and the rerun applies the download again.
 
 When many downloads are applied, rewriting months for each would cost as many passes over
-the table. :func:`merge_downloads` therefore lands their rows in one pass, a folder for
-each download, and applies a download by naming its folder in the manifest. Readers
-take these changes together with the months; after the last download they are sorted into
+the table. :func:`merge_downloads` therefore lands their rows in one pass, as they are
+dealt, and applies a download by naming it in the manifest. Readers take the rows of the
+named downloads together with the months; after the last download they are sorted into
 their months at once.
 """
 
@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.operators.transform import coerce_date_column
+from epiframe.operators.windows import dedup_keep_last
 from epiframe.sources.bucketed import (
     empty_manifest,
     month_bucket,
@@ -47,6 +48,7 @@ from epiframe.sources.tables import fresh_dir, read_table
 KEYS = ("country", "date")
 APPLIED = "applied"
 CHANGES = "changes"  # [folder, downloads] applied but not yet in their months
+LANDED_ROWS = 100_000  # in a file of changes; a task that sorts them takes whole small files, so it holds few rows
 
 
 def coerce_reports(raw: DataFrame) -> DataFrame:
@@ -59,10 +61,7 @@ def keep_latest(df: DataFrame, keys: Iterable[str] = KEYS, seq: str = "seq") ->
     """One row per key (NULL equal to NULL): all columns of the row with
     the highest ``seq``. Rows sharing a ``seq`` within a key must be
     identical, which makes the choice unique."""
-    keys = list(keys)
-    cols = df.columns
-    best = F.max_by(F.struct(*cols), F.col(seq)).alias("_r")
-    return df.groupBy(*keys).agg(best).select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+    return dedup_keep_last(df, list(keys), seq)
 
 
 def upsert_latest(table_dir: str, incoming: DataFrame, keys: Iterable[str] = KEYS, seq: str = "seq",
@@ -131,8 +130,8 @@ def merge_downloads(raw: DataFrame, table_dir: str, per_upsert: int = 1) -> Data
     todo = [i for i in ids if i not in done]
     if todo:
         folder = f"changes-{uuid.uuid4().hex}"
-        new = reports.where(~F.col("fetch_id").isin(done)).hint("rebalance", "fetch_id")
-        new.write.partitionBy("fetch_id").parquet(own(os.path.join(table_dir, folder)))
+        new = reports.where(~F.col("fetch_id").isin(done))
+        new.write.option("maxRecordsPerFile", LANDED_ROWS).parquet(own(os.path.join(table_dir, folder)))
         manifest = read_manifest(spark, table_dir) or empty_manifest(month_bucket("date")) | {"schema": json.loads(reports.schema.json())}
         for end in range(per_upsert, len(todo) + per_upsert, per_upsert):
             applied = todo[:end]

@@ -153,3 +153,31 @@ def test_sorted_metrics_shuffle_the_panel_once(spark, tmp_path):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(_file" not in plan and "SortMergeJoin" not in plan
     assert sorted(r.position for r in got.where("metrica = 'incidencia_7d'").collect()) == list(range(1, 121))
+
+
+def test_downloads_are_landed_as_they_are_dealt(spark, tmp_path, monkeypatch):
+    """Landing writes a file for each part of the reports, however many downloads they come from."""
+    raw, table, landed = reports(spark).coalesce(2), tmp_path / "latest", []
+    commit = revisions.write_manifest
+
+    def committed(*args):
+        landed.append(len(list(table.glob("changes-*/**/*.parquet"))))
+        commit(*args)
+
+    monkeypatch.setattr(revisions, "write_manifest", committed)
+    got = merge_downloads(raw, str(table)).collect()
+    assert set(landed) == {2}
+    ok, msg = rows_match(got, keep_latest(coerce_reports(raw)).collect())
+    assert ok, msg
+
+
+def test_latest_reports_are_shuffled_once_and_as_they_are(spark):
+    """Rows made up for the test: keys without a value are equal to each other, and a repeated row counts once."""
+    rows = [(1, 1, None, "2021-01-01", 1.0), (2, 2, None, "2021-01-01", None), (2, 2, None, "2021-01-01", None),
+            (1, 3, "A", "no date", 3.0), (1, 4, "A", None, 4.0), (1, 5, None, None, 5.0)]
+    latest = keep_latest(coerce_reports(spark.createDataFrame(rows, REPORT)))
+    assert latest.columns == ["fetch_id", "seq", "country", "date", "new_cases"]
+    assert sorted(r["seq"] for r in latest.collect()) == [2, 4, 5]
+    assert latest.where("seq = 2").first()["new_cases"] is None
+    plan = latest._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan and "WindowGroupLimit" in plan
